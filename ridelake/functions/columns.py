@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import pandas as pd
 
@@ -135,7 +136,7 @@ def nfc(c: Column | str) -> Column:
     return _nfc_udf(_col(c))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc_udf(texts: pd.Series) -> pd.Series:
     import unicodedata
 
