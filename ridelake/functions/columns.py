@@ -106,7 +106,9 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     dlat = p2 - p1
     dlon = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+    # Clamp rounding overshoot above 1; a null coordinate stays null (least() would skip it).
+    clamped = F.when(h > F.lit(1.0), F.lit(1.0)).otherwise(h)
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(clamped))
 
 
 def encode_json(c: Column) -> Column:

@@ -117,8 +117,11 @@ def ping_heatmap_hourly(spark: SparkSession, input_root: str) -> DataFrame:
 # DuckDB statements.
 
 HAVERSINE_SQL = (
-    "(2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
-    "cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))))"
+    "(2 * 6371008.8 * asin(sqrt(CASE WHEN {h} > 1 THEN 1 ELSE {h} END)))".replace(
+        "{h}",
+        "(pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
+        "cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))",
+    )
 )
 
 POINTS_SQL = f"""
