@@ -43,3 +43,10 @@ def smallest_keys(df: DataFrame, key: str, n: int | None) -> DataFrame:
 def contains_ignoring_case(text: Column, term: str) -> Column:
     """True when ``text`` contains ``term`` in Unicode lower case; null text is false."""
     return F.coalesce(F.lower(text).contains(term.lower()), F.lit(False))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null matches null; the keys appear once, from the left."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])

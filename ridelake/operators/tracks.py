@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import haversine_m, utc_date
-from ridelake.operators.selection import first_per_group
+from ridelake.operators.selection import first_per_group, join_null_safe
 
 
 def track_points(track_elements: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def consecutive_pairs(
     by_day = Window.partitionBy(*keys).orderBy("day")
     carried_in = lasts.select(*keys, "day", F.lag("_rec").over(by_day).alias("_carried"))
 
-    firsts = local.where(F.col("prev").isNull()).join(carried_in, on=keys + ["day"], how="left")
+    firsts = join_null_safe(local.where(F.col("prev").isNull()), carried_in, keys + ["day"], "left")
     firsts = firsts.withColumn("prev", F.col("_carried")).drop("_carried")
     rest = local.where(F.col("prev").isNotNull())
     return rest.unionByName(firsts).drop("_last")
@@ -84,7 +84,7 @@ def session_starts(pairs: DataFrame, keys: list[str], ts: str, gap_s: float) ->
     per_day = flagged.groupBy(*keys, "day").agg(F.max(start_ts).alias("_day_start"))
     earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_day.select(*keys, "day", F.last("_day_start", ignorenulls=True).over(earlier).alias("_carried"))
-    joined = local.join(carry, on=keys + ["day"], how="left")
+    joined = join_null_safe(local, carry, keys + ["day"], "left")
     return joined.withColumn("session_start", F.coalesce("_local_start", "_carried")).drop(
         "_start", "_local_start", "_carried"
     )
