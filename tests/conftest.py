@@ -8,15 +8,16 @@ from pyspark.sql import SparkSession
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="ridelake-tests-")
-    builder = (
+    session = (
         SparkSession.builder.master("local[4]")
         .appName("ridelake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .getOrCreate()
     )
-    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
@@ -37,7 +38,17 @@ def sf001(data_dir):
 
 @pytest.fixture(scope="session")
 def odd(data_dir):
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.exists(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    return os.path.join(data_dir, "odd")
+
+
+@pytest.fixture()
+def fresh_lake(spark):
+    """A private lake folder for one test, restored afterwards."""
+    before = spark.conf.get("spark.ridelake.lake")
+    path = tempfile.mkdtemp(prefix="ridelake-lake-")
+    spark.conf.set("spark.ridelake.lake", path)
+    yield path
+    spark.conf.set("spark.ridelake.lake", before)
 
 
 @pytest.fixture()

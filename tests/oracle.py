@@ -1,24 +1,20 @@
 """Compare a Spark DataFrame with a DuckDB statement over the same Parquet tables.
 
-Rows are compared as multisets: order does not matter, floats are compared
-to 1e-6 relative, and timestamps as UTC instants.
+Rows are compared as multisets inside DuckDB: the Spark result is handed over
+as Arrow, doubles are rounded to 9 significant digits on both sides, and
+timestamps are compared as UTC instants.
 """
 
 from __future__ import annotations
 
-import math
 import os
 
 import duckdb
-import pandas as pd
+import pyarrow as pa
 
 PROJECT_TABLES = ["position_polls", "route_lines", "stop_lists", "feed_replies", "corridors", "corridor_stops"]
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
@@ -29,95 +25,68 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm_value(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.9g}")
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.isoformat()
-    if hasattr(v, "isoformat"):
-        try:
-            ts = pd.Timestamp(v)
-            if ts.tzinfo is not None:
-                ts = ts.tz_convert("UTC").tz_localize(None)
-            return ts.isoformat()
-        except (ValueError, TypeError):
-            return v.isoformat()
-    if hasattr(v, "tolist"):
-        return _norm_value(v.tolist())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm_value(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm_value(x) for x in v.values())
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
-    return v
-
-
-def _rows(pdf: pd.DataFrame) -> list[tuple]:
-    pdf = pdf.astype(object).where(pd.notna(pdf), None)
-    return [tuple(_norm_value(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
-
-
-def _sort_key(row):
-    return tuple((x is None, str(x)) for x in row)
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
-        return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=1e-6)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    return a == b
-
-
-def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            cols.append(F.unix_micros(F.col(f.name).cast("timestamp")).alias(f.name))
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _columns(con: duckdb.DuckDBPyConnection, relation: str) -> list[tuple[str, str]]:
+    return [(c[0], c[1]) for c in con.execute(f"DESCRIBE SELECT * FROM {relation}").fetchall()]
+
+
+def _sig(q: str, digits: int) -> str:
+    return (
+        f"CASE WHEN {q} IS NULL OR {q} = 0 OR isnan({q}) OR isinf({q}) THEN {q} "
+        f"ELSE round({q}, CAST({digits} - ceil(log10(abs({q}))) AS INTEGER)) END"
+    )
+
+
+def _numbered(relation: str, cols: list[tuple[str, str]]) -> str:
+    """Rows of ``relation`` numbered in a canonical order; doubles only coarsely rounded for ordering."""
+    select, order = [], []
+    for name, typ in cols:
+        q = _quote(name)
+        if typ.startswith("TIMESTAMP"):
+            select.append(f"epoch_us({q}) AS {q}")
+            order.append(f"epoch_us({q}) NULLS LAST")
         else:
-            cols.append(F.col(f.name))
-    pdf = df.select(cols).toPandas()
-    return list(pdf.columns), _rows(pdf)
+            select.append(q)
+            order.append(f"CAST({q} AS VARCHAR) NULLS LAST" if typ not in ("DOUBLE", "FLOAT") else f"{_sig(q, 6)} NULLS LAST")
+    non_double = [f"CAST({_quote(n)} AS VARCHAR) NULLS LAST" for n, t in cols if t not in ("DOUBLE", "FLOAT")]
+    doubles = [f"{_sig(_quote(n), 6)} NULLS LAST" for n, t in cols if t in ("DOUBLE", "FLOAT")]
+    order = non_double + doubles
+    return f"SELECT {', '.join(select)}, row_number() OVER (ORDER BY {', '.join(order) or '1'}) AS _rn FROM {relation}"
 
 
-def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+def spark_arrow(df) -> pa.Table:
+    return df.toArrow()
+
+
+def assert_same(df, root: str, sql: str, rel_tol: float = 1e-9) -> int:
+    """Assert the Spark result equals the DuckDB statement's rows; returns the row count."""
     con = duck(root)
-    described = con.execute(f"DESCRIBE {sql}").fetchall()
-    outer = []
-    for name, typ, *_ in described:
-        q = '"' + name.replace('"', '""') + '"'
-        if typ.startswith("TIMESTAMP"):
-            outer.append(f"epoch_us({q}) AS {q}")
+    got = spark_arrow(df)
+    con.register("spark_result", got)
+    con.execute(f"CREATE TEMP VIEW oracle_result AS {sql}")
+    s_cols = _columns(con, "spark_result")
+    d_cols = _columns(con, "oracle_result")
+    assert [c[0] for c in s_cols] == [c[0] for c in d_cols], f"columns differ: {s_cols} vs {d_cols}"
+    n_s = con.execute("SELECT count(*) FROM spark_result").fetchone()[0]
+    n_d = con.execute("SELECT count(*) FROM oracle_result").fetchone()[0]
+    assert n_s == n_d, f"row counts differ: spark {n_s} vs duckdb {n_d}"
+    a = _numbered("spark_result", s_cols)
+    b = _numbered("oracle_result", d_cols)
+    checks = []
+    for name, typ in s_cols:
+        q = _quote(name)
+        if typ in ("DOUBLE", "FLOAT"):
+            checks.append(
+                f"NOT ((a.{q} IS NULL AND b.{q} IS NULL) OR (isnan(a.{q}) AND isnan(b.{q})) "
+                f"OR abs(a.{q} - b.{q}) <= {rel_tol} * greatest(1, abs(b.{q})))"
+            )
         else:
-            outer.append(q)
-    pdf = con.execute(f"SELECT {', '.join(outer)} FROM ({sql}) AS _q").df()
-    return list(pdf.columns), _rows(pdf)
-
-
-def assert_same(df, root: str, sql: str, float_round: int | None = None) -> int:
-    cols_s, rows_s = spark_rows(df)
-    cols_d, rows_d = duck_rows(root, sql)
-    assert cols_s == cols_d, f"columns differ: {cols_s} vs {cols_d}"
-    assert len(rows_s) == len(rows_d), f"row counts differ: spark {len(rows_s)} vs duckdb {len(rows_d)}"
-    if float_round is not None:
-        def rnd(r):
-            return tuple(round(x, float_round) if isinstance(x, float) else x for x in r)
-        rows_s = [rnd(r) for r in rows_s]
-        rows_d = [rnd(r) for r in rows_d]
-    rows_s.sort(key=_sort_key)
-    rows_d.sort(key=_sort_key)
-    for a, b in zip(rows_s, rows_d):
-        assert _close(a, b), f"row differs:\n spark  {a}\n duckdb {b}"
-    return len(rows_s)
+            checks.append(f"a.{q} IS DISTINCT FROM b.{q}")
+    bad = con.execute(
+        f"SELECT a.*, b.* FROM ({a}) a JOIN ({b}) b USING (_rn) WHERE {' OR '.join(checks)} LIMIT 3"
+    ).fetchall()
+    assert not bad, "rows differ (spark columns, then duckdb columns):\n" + "\n".join(map(str, bad))
+    return n_s
