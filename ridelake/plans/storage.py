@@ -17,7 +17,7 @@ from ridelake.plans import gold as gold_plan
 from ridelake.plans import silver
 from ridelake.plans.silver import LINE_CODE_SQL, UTC_DATE_SQL, Lake, snapshot_dates
 from ridelake.sinks.bronze import LABEL_COL, land_snapshots, list_objects
-from ridelake.sinks.lake import read_dates, write_dates
+from ridelake.sinks.lake import checkpoint_dir, read_dates, write_dates
 from ridelake.sources import tables
 
 DATASETS = list(schemas.BRONZE_DATASETS.items())
@@ -187,12 +187,13 @@ def limit_line_keys(spark: SparkSession, input_root: str, n: int | None = 50) ->
 # CSV export
 
 
+# Spark's CSV reader cannot tell an empty quoted field from an empty null, so
+# nulls are written as the conventional \N marker and empty texts as "".
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -289,7 +290,10 @@ def backfill(lake: Lake, first: dt.date | None = None, last: dt.date | None = No
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
-    return out
+    # Materialise the small report so that it describes this run even if the
+    # tables are rewritten before it is read.
+    checkpoint_dir(spark)
+    return out.checkpoint(eager=True)
 
 
 def backfill_history(spark: SparkSession, input_root: str) -> DataFrame:

@@ -15,7 +15,7 @@ import hashlib
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,30 +66,21 @@ def write_dates(
     ``dates`` lists every date being rebuilt; those without rows in ``df`` are
     cleared.  When ``dates`` is None only the dates present in ``df`` change.
     """
-    spark = df.sparkSession
+    seen = Observation("written_dates")
+    observed = df.observe(seen, F.collect_set(F.col(partition_col)).alias("dates"))
     (
-        df.write.mode("overwrite")
+        observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
     if dates is None:
         return
-    wanted = sorted(set(dates))
-    if not wanted:
-        return
-    written = {
-        r[0]
-        for r in spark.read.parquet(path)
-        .where(F.col(partition_col).isin(wanted))
-        .select(partition_col)
-        .distinct()
-        .collect()
-    }
+    written = set(seen.get.get("dates") or [])
     empty = df.drop(partition_col).limit(0)
-    for day in wanted:
-        if day not in written:
-            empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={day.isoformat()}")
+    for day in sorted(set(dates) - written):
+        # A rebuilt date without rows: overwrite its folder with an empty frame.
+        empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={day.isoformat()}")
 
 
 def read_dates(
