@@ -60,6 +60,7 @@ def write_dates(
     path: str,
     dates: Iterable[dt.date] | None = None,
     partition_col: str = "date",
+    max_records_per_file: int | None = None,
 ) -> None:
     """Replace the given dates of the table at ``path`` with the rows of ``df``.
 
@@ -68,12 +69,10 @@ def write_dates(
     """
     seen = Observation("written_dates")
     observed = df.observe(seen, F.collect_set(F.col(partition_col)).alias("dates"))
-    (
-        observed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.partitionBy(partition_col).parquet(path)
     if dates is None:
         return
     written = set(seen.get.get("dates") or [])
