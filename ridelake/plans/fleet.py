@@ -27,18 +27,24 @@ def elements(spark: SparkSession, input_root: str, keep_text_cl: bool = False) -
 
 
 def line_fleet_per_poll(spark: SparkSession, input_root: str) -> DataFrame:
-    """Vehicles each line reports in each poll; repeated copies of a reply count once."""
-    polls = tables.position_polls(spark, input_root).dropDuplicates(["snapshot_ts", "cl"])
+    """Vehicles each line reports in each poll; repeated copies of a reply count once.
+
+    Each reply is first reduced to a compact summary (counts and its vehicle
+    codes); copies are then dropped on those summaries, so the shuffle never
+    carries whole replies.
+    """
+    polls = tables.position_polls(spark, input_root)
     per_row = polls.select(
         "snapshot_ts",
-        line_code("cl").alias("cl"),
-        F.coalesce(F.size("vs"), F.lit(0)).cast("bigint").alias("n"),
-        F.size(F.filter("vs", lambda v: v["a"])).alias("acc"),
-        F.filter(F.col("vs.p"), lambda p: p.isNotNull()).alias("ps"),
-    ).withColumn("n", F.greatest("n", F.lit(0))).withColumn("acc", F.greatest("acc", F.lit(0)))
-    return per_row.groupBy("snapshot_ts", "cl").agg(
+        F.col("cl").alias("cl_text"),
+        F.greatest(F.coalesce(F.size("vs"), F.lit(0)), F.lit(0)).cast("bigint").alias("n"),
+        F.greatest(F.coalesce(F.size(F.filter("vs", lambda v: v["a"])), F.lit(0)), F.lit(0)).alias("acc"),
+        F.coalesce(F.array_distinct(F.filter(F.col("vs.p"), lambda p: p.isNotNull())), F.array()).alias("ps"),
+    ).dropDuplicates(["snapshot_ts", "cl_text"])
+    per_line = per_row.withColumn("cl", line_code("cl_text"))
+    return per_line.groupBy("snapshot_ts", "cl").agg(
         F.sum("n").cast("bigint").alias("vehicles"),
-        F.size(F.array_distinct(F.flatten(F.collect_list(F.coalesce("ps", F.array()))))).cast("bigint").alias("distinct_vehicles"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("ps")))).cast("bigint").alias("distinct_vehicles"),
         F.sum("acc").cast("bigint").alias("accessible"),
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import line_code, utc_date, utc_hour, valid_coordinates
+from ridelake.operators.joins import broadcast_if_bounded
 from ridelake.operators.geo import near_pairs, nearest, stop_arrays, within
 from ridelake.plans.fleet import VALID_XY_SQL
 from ridelake.plans.silver import LINE_CODE_SQL
@@ -15,11 +16,17 @@ from ridelake.plans.tracks import HAVERSINE_SQL, POINTS_SQL, points
 from ridelake.sources import tables
 
 
+# Line-days of stop lists shipped to every executor at most (one row each).
+STOP_ARRAY_ROWS = 1_000_000
+
+
 def _points_with_stops(spark: SparkSession, input_root: str) -> DataFrame:
     """Track points with their line's latest stop list of the UTC capture date."""
     pts = points(spark, input_root).withColumn("date", utc_date("ta"))
     arrays = stop_arrays(latest_stops(tables.stop_lists(spark, input_root)), ["date", "cl"])
-    return pts.join(arrays, ["date", "cl"], "left")
+    # One short row per line and day: broadcast once its size is measured, so
+    # the points are never shuffled by line and a hot line cannot skew the join.
+    return pts.join(broadcast_if_bounded(arrays, STOP_ARRAY_ROWS), ["date", "cl"], "left")
 
 
 def nearest_stop_per_ping(spark: SparkSession, input_root: str) -> DataFrame:
@@ -89,7 +96,10 @@ def stop_headways(spark: SparkSession, input_root: str) -> DataFrame:
 
 def bunching(spark: SparkSession, input_root: str, distance_m: float = 100.0) -> DataFrame:
     """Pairs of vehicles of the same line reported within ``distance_m`` in the same poll."""
-    polls = tables.position_polls(spark, input_root).dropDuplicates(["snapshot_ts", "cl"])
+    # Repeated copies of a reply give identical (pos, element) rows; keeping the
+    # first element per vehicle also keeps one copy, so no row-level shuffle of
+    # whole replies is needed.
+    polls = tables.position_polls(spark, input_root)
     el = polls.select("snapshot_ts", line_code("cl").alias("cl"), F.posexplode("vs").alias("pos", "e")).select(
         "snapshot_ts", "cl", "pos", "e.p", "e.py", "e.px"
     )

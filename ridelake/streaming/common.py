@@ -15,8 +15,10 @@ from ridelake.plans.storage import land_all
 from ridelake.sinks.bronze import JSON_TIMESTAMP_FORMAT, LABEL_COL
 
 POSITIONS_DATASET = "posicao_by_linha"
-# Snapshot files taken per micro-batch.  One poll of one fetcher is one file.
-DEFAULT_FILES_PER_BATCH = 64
+# Snapshot files taken per micro-batch at most.  One poll of one fetcher is
+# one file; live polling brings a few per trigger, and a catch-up run after a
+# pause is split into batches of this many.
+DEFAULT_FILES_PER_BATCH = 512
 
 
 def bronze_positions_root(lake: Lake) -> str:

@@ -62,3 +62,18 @@ def test_stream_gold_heals_when_dimensions_land_late(spark, scratch_dir, fresh_l
     expected = gold.gold_positions(spark, root)
     assert healed.count() == expected.count() == 6
     assert healed.exceptAll(expected).count() == 0 and expected.exceptAll(healed).count() == 0
+
+
+def test_many_small_batches_equal_batch_results(spark, odd, fresh_lake):
+    from ridelake.plans import silver as silver_plan
+
+    lake = Lake(spark, odd)
+    path = stream_silver.stream_silver_positions(lake, files_per_batch=16)
+    streamed = spark.read.schema(schemas.SILVER_POSITIONS).parquet(path).select(
+        [f.name for f in schemas.SILVER_POSITIONS.fields]
+    )
+    assert_same(streamed, odd, SILVER_POSITIONS_SQL)
+    silver_plan.silver_lines_job(lake)
+    silver_plan.silver_stops_job(lake)
+    gold_path = stream_gold.run_stream_gold(lake, files_per_batch=16)
+    assert_same(stream_gold.read_stream_gold(spark, gold_path), odd, gold.GOLD_POSITIONS_SQL)
