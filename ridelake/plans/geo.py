@@ -94,6 +94,23 @@ def stop_headways(spark: SparkSession, input_root: str) -> DataFrame:
     )
 
 
+def headway_regularity(spark: SparkSession, input_root: str) -> DataFrame:
+    """How even the service of each line is per day: spread of the headways at its stops.
+
+    ``cv`` is the population standard deviation of the headways over their
+    mean; 0 means perfectly even arrivals, and bunched service pushes it
+    towards and above 1.
+    """
+    h = stop_headways(spark, input_root)
+    agg = h.groupBy("date", "cl").agg(
+        F.count(F.lit(1)).alias("headways"),
+        F.countDistinct("cp").alias("stops"),
+        F.avg("headway_s").alias("mean_s"),
+        F.stddev_pop("headway_s").alias("stddev_s"),
+    )
+    return agg.withColumn("cv", F.when(F.col("mean_s") > 0, F.col("stddev_s") / F.col("mean_s")))
+
+
 def bunching(spark: SparkSession, input_root: str, distance_m: float = 100.0) -> DataFrame:
     """Pairs of vehicles of the same line reported within ``distance_m`` in the same poll."""
     # Repeated copies of a reply give identical (pos, element) rows; keeping the
@@ -153,6 +170,13 @@ SELECT date, cl, cp, arrived, p, previous_p, headway_s FROM (
 WHERE previous_p IS NOT NULL
 """
 
+HEADWAY_REGULARITY_SQL = f"""
+SELECT date, cl, count(*) AS headways, count(DISTINCT cp) AS stops, avg(headway_s) AS mean_s,
+       stddev_pop(headway_s) AS stddev_s,
+       CASE WHEN avg(headway_s) > 0 THEN stddev_pop(headway_s) / avg(headway_s) END AS cv
+FROM ({STOP_HEADWAYS_SQL}) GROUP BY date, cl
+"""
+
 BUNCHING_EVENTS_SQL = f"""
 WITH r AS (SELECT DISTINCT ON (snapshot_ts, cl) snapshot_ts, cl, vs FROM position_polls),
 e AS (SELECT snapshot_ts, {LINE_CODE_SQL.format(c='cl')} AS cl, x.p AS p, x.py AS py, x.px AS px, i

@@ -85,28 +85,26 @@ class Lake:
         return self.path("gold/positions")
 
 
-def _days(day: dt.date | None, raw: DataFrame) -> list[dt.date]:
-    return [day] if day is not None else snapshot_dates(raw)
+def _replace(df: DataFrame, path: str, day: dt.date | None) -> list[dt.date]:
+    """Write ``df`` over ``path``: one day (cleared if empty) or every day it holds."""
+    return write_dates(df, path, [day] if day is not None else None)
 
 
 def silver_lines_job(lake: Lake, day: dt.date | None = None, latest_only: bool = False) -> DataFrame:
     raw = tables.route_lines(lake.spark, lake.input_root)
-    days = _days(day, raw)
-    write_dates(build_silver_lines(raw, day, latest_only), lake.silver_lines, days)
+    days = _replace(build_silver_lines(raw, day, latest_only), lake.silver_lines, day)
     return read_dates(lake.spark, lake.silver_lines, schemas.SILVER_LINES, days)
 
 
 def silver_stops_job(lake: Lake, day: dt.date | None = None, latest_only: bool = False) -> DataFrame:
     raw = tables.stop_lists(lake.spark, lake.input_root)
-    days = _days(day, raw)
-    write_dates(build_silver_stops(raw, day, latest_only), lake.silver_stops, days)
+    days = _replace(build_silver_stops(raw, day, latest_only), lake.silver_stops, day)
     return read_dates(lake.spark, lake.silver_stops, schemas.SILVER_STOPS, days)
 
 
 def silver_positions_job(lake: Lake, day: dt.date | None = None) -> DataFrame:
     raw = tables.position_polls(lake.spark, lake.input_root)
-    days = _days(day, raw)
-    write_dates(build_silver_positions(raw, day), lake.silver_positions, days)
+    days = _replace(build_silver_positions(raw, day), lake.silver_positions, day)
     return read_dates(lake.spark, lake.silver_positions, schemas.SILVER_POSITIONS, days)
 
 

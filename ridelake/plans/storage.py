@@ -15,7 +15,7 @@ from ridelake.operators.flatten import on_day
 from ridelake.operators.selection import contains_ignoring_case, smallest_keys
 from ridelake.plans import gold as gold_plan
 from ridelake.plans import silver
-from ridelake.plans.silver import LINE_CODE_SQL, UTC_DATE_SQL, Lake, snapshot_dates
+from ridelake.plans.silver import LINE_CODE_SQL, UTC_DATE_SQL, Lake
 from ridelake.sinks.bronze import LABEL_COL, land_snapshots, list_objects
 from ridelake.sinks.lake import checkpoint_dir, read_dates, write_dates
 from ridelake.sources import tables
@@ -256,11 +256,16 @@ def backfill(lake: Lake, first: dt.date | None = None, last: dt.date | None = No
     spark = lake.spark
     raw = {t: tables.read_table(spark, lake.input_root, t) for t in ("route_lines", "stop_lists", "position_polls")}
     if first is None or last is None:
-        known = sorted(set().union(*[snapshot_dates(df) for df in raw.values()]))
-        if not known:
+        bounds = [
+            df.agg(F.min(utc_date("snapshot_ts")).alias("lo"), F.max(utc_date("snapshot_ts")).alias("hi")).first()
+            for df in raw.values()
+        ]
+        los = [b.lo for b in bounds if b.lo is not None]
+        his = [b.hi for b in bounds if b.hi is not None]
+        if not los:
             return spark.createDataFrame([], "table string, date date, rows bigint")
-        first = first or known[0]
-        last = last or known[-1]
+        first = first or min(los)
+        last = last or max(his)
     days = _date_range(first, last)
     start = dt.datetime.combine(first, dt.time(), tzinfo=dt.timezone.utc)
     end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)

@@ -61,11 +61,12 @@ def write_dates(
     dates: Iterable[dt.date] | None = None,
     partition_col: str = "date",
     max_records_per_file: int | None = None,
-) -> None:
+) -> list[dt.date]:
     """Replace the given dates of the table at ``path`` with the rows of ``df``.
 
     ``dates`` lists every date being rebuilt; those without rows in ``df`` are
     cleared.  When ``dates`` is None only the dates present in ``df`` change.
+    Returns the dates replaced, observed while writing (no extra pass).
     """
     seen = Observation("written_dates")
     observed = df.observe(seen, F.collect_set(F.col(partition_col)).alias("dates"))
@@ -73,13 +74,14 @@ def write_dates(
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.partitionBy(partition_col).parquet(path)
-    if dates is None:
-        return
     written = set(seen.get.get("dates") or [])
+    if dates is None:
+        return sorted(written)
     empty = df.drop(partition_col).limit(0)
     for day in sorted(set(dates) - written):
         # A rebuilt date without rows: overwrite its folder with an empty frame.
         empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={day.isoformat()}")
+    return sorted(set(dates) | written)
 
 
 def read_dates(
