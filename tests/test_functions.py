@@ -75,7 +75,7 @@ def _haversine(lat1, lon1, lat2, lon2, r=6371008.8):
     return 2 * r * math.asin(math.sqrt(min(1.0, h)))
 
 
-def test_haversine_matches_reference_and_keeps_nulls(spark):
+def test_haversine_matches_python_formula_and_keeps_nulls(spark):
     pts = [(-23.55, -46.63, -23.56, -46.64), (0.0, 0.0, 0.0, 180.0), (10.0, 10.0, 10.0, 10.0), (-23.5, -46.6, None, -46.6)]
     df = spark.createDataFrame(pts, "a double, b double, c double, d double")
     got = [r[0] for r in df.select(haversine_m(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
