@@ -10,6 +10,7 @@ from ridelake.functions.columns import (
     nfc,
     normal_stop_name,
     request_url,
+    run_date,
     snapshot_label,
     split_uri,
     encode_json,
@@ -29,6 +30,7 @@ __all__ = [
     "nfc",
     "normal_stop_name",
     "request_url",
+    "run_date",
     "snapshot_label",
     "split_uri",
     "encode_json",

@@ -68,6 +68,17 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def run_date(ts: Column | str, tz: str = "UTC") -> Column:
+    """Calendar date of an instant on the wall clock of zone ``tz``.
+
+    ``utc_date`` for UTC; for other zones the instant is read as the
+    session's wall clock and converted to ``tz``.
+    """
+    if tz == "UTC":
+        return utc_date(ts)
+    return F.to_date(F.convert_timezone(None, F.lit(tz), _col(ts).cast("timestamp_ntz")))
+
+
 def utc_hour(ts: Column | str) -> Column:
     """The instant truncated to its UTC hour."""
     micros = F.unix_micros(_col(ts))

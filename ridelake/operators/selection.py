@@ -50,3 +50,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def union_snapshots(*frames: DataFrame) -> DataFrame:
+    """UNION ALL of snapshot frames by column name; columns missing in one are null there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def sum_column(df: DataFrame, column: str) -> DataFrame:
+    """Distributed sum of one column (partial sums per task, then one final sum)."""
+    return df.agg(F.sum(column).alias(f"sum_{column}"))

@@ -68,12 +68,22 @@ def read_snapshots(spark: SparkSession, root: str, dataset: str, schema: T.Struc
 
 
 def scan_snapshots(spark: SparkSession, root: str, dataset: str, schema: T.StructType, day: str | None = None) -> DataFrame:
-    """One day's snapshots of a landed dataset (all when ``day`` is None).
+    """One day's snapshots of a landed dataset (all when ``day``, ``yyyy-MM-dd``, is None).
 
-    The day filter is on the partition column, so Spark prunes the folders
-    of other days instead of reading them.
+    A day is read through a glob on its folder names with ``basePath`` set,
+    so Spark lists only that day's folders instead of a whole history; a day
+    without snapshots gives an empty frame with the full schema.
     """
-    df = read_snapshots(spark, root, dataset, schema)
-    if day is not None:
-        df = df.where(F.col(LABEL_COL).startswith(day))
-    return df
+    if day is None:
+        return read_snapshots(spark, root, dataset, schema)
+    base = f"{root.rstrip('/')}/{dataset}"
+    full = T.StructType(list(schema.fields) + [T.StructField(LABEL_COL, T.StringType())])
+    try:
+        return (
+            spark.read.schema(full)
+            .option("basePath", base)
+            .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+            .json(f"{base}/{LABEL_COL}={day}_*")
+        )
+    except AnalysisException:
+        return spark.createDataFrame([], full)

@@ -103,3 +103,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def write_table(df: DataFrame, path: str, replace: str = "dates", partition_col: str = "date", dates: Iterable[dt.date] | None = None) -> list[dt.date]:
+    """Write a date-partitioned table.
+
+    ``replace='dates'`` swaps in only the dates written (see ``write_dates``);
+    ``replace='table'`` replaces the whole table, schema included.
+    """
+    if replace == "table":
+        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        return []
+    if replace != "dates":
+        raise ValueError("replace must be 'dates' or 'table'")
+    return write_dates(df, path, dates, partition_col)
