@@ -63,7 +63,10 @@ def snapshot_listing(spark: SparkSession, input_root: str) -> DataFrame:
             files.select(
                 F.lit(dataset).alias("dataset"),
                 F.col(LABEL_COL).cast("string").alias(LABEL_COL),
-                F.regexp_extract("path", r"([^/]+)$", 1).alias("object"),
+                F.concat(
+                    F.lit(f"{dataset}/{LABEL_COL}="), F.col(LABEL_COL).cast("string"), F.lit("/"),
+                    F.regexp_extract("path", r"([^/]+)$", 1),
+                ).alias("object"),
                 F.col("length").alias("bytes"),
             )
         )

@@ -76,3 +76,19 @@ def test_union_sum_and_run_date(spark):
     ts = dt.datetime(2025, 3, 10, 1, 30, tzinfo=dt.timezone.utc)
     row = spark.createDataFrame([(ts,)], "t timestamp").select(run_date("t").alias("u"), run_date("t", "America/Sao_Paulo").alias("l")).first()
     assert (row.u, row.l) == (dt.date(2025, 3, 10), dt.date(2025, 3, 9))
+
+
+def test_snapshot_listing_matches_files_on_disk(spark, odd, fresh_lake):
+    from ridelake.plans import storage
+    from ridelake.plans.silver import Lake
+
+    listed = storage.snapshot_listing(spark, odd).collect()
+    root = Lake(spark, odd).path("bronze/landed")
+    on_disk = {}
+    for dirpath, _, files in os.walk(root):
+        for name in files:
+            if not name.startswith((".", "_")):
+                full = os.path.join(dirpath, name)
+                on_disk[os.path.relpath(full, root)] = os.path.getsize(full)
+    assert {r.object: r.bytes for r in listed} == on_disk
+    assert {r.dataset for r in listed} == {"linhas", "paradas_by_linha", "posicao_by_linha"}
