@@ -98,13 +98,6 @@ def read_dates(
     return df.select([f.name for f in schema.fields])
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def write_table(df: DataFrame, path: str, replace: str = "dates", partition_col: str = "date", dates: Iterable[dt.date] | None = None) -> list[dt.date]:
     """Write a date-partitioned table.
 
