@@ -105,3 +105,20 @@ def test_limit_line_keys_is_order_free(spark, odd):
     every = sorted({r.cl for r in lines.where(F.to_date("snapshot_ts") == F.lit(day)).collect()})
     assert a == b == every[:5]
     assert storage.keys_for_day(lines, day, None).count() == len(every)
+
+
+def test_second_dimension_fetch_multiplies_gold_but_not_latest(spark, scratch_dir, fresh_lake):
+    from ridelake.plans import stops
+
+    utc = dt.timezone.utc
+    root = os.path.join(scratch_dir, "input")
+    first, second = dt.datetime(2025, 3, 9, 0, 5, tzinfo=utc), dt.datetime(2025, 3, 9, 12, 5, tzinfo=utc)
+    poll = dt.datetime(2025, 3, 9, 13, 0, tzinfo=utc)
+    # Made-up snapshots: line 11 searched twice and its stops fetched twice on one day.
+    lines = [(first, 11, False, "0412", 1, 10, "TERM. NORTE", "PRAÇA"), (second, 11, False, "0412", 1, 10, "TERM. NORTE", "PRAÇA")]
+    stop_rows = [(first, "11", [(501, "FEIRA", "R UM", -23.51, -46.61)]), (second, "11", [(501, "FEIRA", "R UM", -23.51, -46.61)])]
+    polls = [(poll, "11", "10:00", [("70001", True, "2025-03-09T12:59:40Z", -23.5, -46.6)])]
+    for name, rows in [("route_lines", lines), ("stop_lists", stop_rows), ("position_polls", polls)]:
+        spark.createDataFrame(rows, schemas.RAW_TABLES[name]).write.parquet(os.path.join(root, f"{name}.parquet"))
+    assert gold.gold_positions(spark, root).count() == 4
+    assert stops.gold_latest_dims(spark, root).count() == 1
