@@ -24,8 +24,6 @@ MICROS_PER_HOUR = 3_600_000_000
 CAPTURE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 # A line code is base-10 digits, optionally signed, with surrounding blanks.
 LINE_CODE_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
-# Snapshot folders are labelled with the UTC fetch time in this form.
-LABEL_FORMAT = "yyyy-MM-dd_HH-mm-ss"
 
 
 def _col(c: Column | str) -> Column:

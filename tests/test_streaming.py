@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelake import schemas
 from ridelake.plans import fleet, gold
@@ -77,3 +78,22 @@ def test_many_small_batches_equal_batch_results(spark, odd, fresh_lake):
     silver_plan.silver_stops_job(lake)
     gold_path = stream_gold.run_stream_gold(lake, files_per_batch=16)
     assert_same(stream_gold.read_stream_gold(spark, gold_path), odd, gold.GOLD_POSITIONS_SQL)
+
+
+def test_compaction_keeps_every_row(spark, odd, fresh_lake):
+    from ridelake.plans import silver as silver_plan
+    from ridelake.streaming.maintenance import compact_dates
+
+    lake = Lake(spark, odd)
+    silver_plan.silver_lines_job(lake)
+    silver_plan.silver_stops_job(lake)
+    path = stream_gold.run_stream_gold(lake, files_per_batch=16)
+    before = stream_gold.read_stream_gold(spark, path).checkpoint(eager=True)
+    n = before.count()
+    schema = T.StructType(list(schemas.GOLD.fields) + [T.StructField("batch_id", T.LongType())])
+    compact_dates(lake, path, schema, [dt.date(2025, 3, 9)])
+    after = stream_gold.read_stream_gold(spark, path)
+    assert after.count() == n
+    assert after.exceptAll(before).count() == 0
+    batches = spark.read.schema(schema).parquet(path).where(F.col("date") == F.lit(dt.date(2025, 3, 9)))
+    assert [r.batch_id for r in batches.select("batch_id").distinct().collect()] == [-1]
