@@ -61,6 +61,7 @@ def write_dates(
     dates: Iterable[dt.date] | None = None,
     partition_col: str = "date",
     max_records_per_file: int | None = None,
+    compression: str | None = None,
 ) -> list[dt.date]:
     """Replace the given dates of the table at ``path`` with the rows of ``df``.
 
@@ -73,6 +74,8 @@ def write_dates(
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    if compression:
+        writer = writer.option("compression", compression)
     writer.partitionBy(partition_col).parquet(path)
     written = set(seen.get.get("dates") or [])
     if dates is None:
