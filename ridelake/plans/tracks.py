@@ -15,8 +15,9 @@ def points(spark: SparkSession, input_root: str) -> DataFrame:
     return track_points(track_elements(spark, input_root))
 
 
-def _segments(spark: SparkSession, input_root: str) -> DataFrame:
-    pairs = consecutive_pairs(points(spark, input_root), ["p"], "ta", payload=["py", "px", "cl"])
+def _segments(spark: SparkSession, input_root: str, pts: DataFrame | None = None) -> DataFrame:
+    pts = pts if pts is not None else points(spark, input_root)
+    pairs = consecutive_pairs(pts, ["p"], "ta", payload=["py", "px", "cl"])
     return with_segment_metrics(pairs.where(F.col("prev").isNotNull()))
 
 
@@ -42,8 +43,9 @@ def gps_jump_detection(spark: SparkSession, input_root: str) -> DataFrame:
 
 def daily_distance(spark: SparkSession, input_root: str, limit_kmh: float = 120.0) -> DataFrame:
     """Kilometres per vehicle and UTC capture date, skipping impossible jumps."""
-    pts = points(spark, input_root).withColumn("date", utc_date("ta"))
-    segs = _segments(spark, input_root).where(
+    base = points(spark, input_root)
+    pts = base.withColumn("date", utc_date("ta"))
+    segs = _segments(spark, input_root, base).where(
         (F.col("kmh") <= F.lit(limit_kmh)) & (utc_date(F.col("prev.ta")) == utc_date("ta"))
     )
     seg_agg = segs.groupBy(utc_date("ta").alias("date"), "p").agg(
