@@ -27,11 +27,15 @@ def _raw(spark: SparkSession, input_root: str, table: str) -> DataFrame:
     return tables.read_table(spark, input_root, table)
 
 
-def land_all(lake: Lake) -> str:
-    """Land the three raw feeds as bronze JSON snapshots; returns the bronze root."""
+def land_all(lake: Lake, datasets: list[str] | None = None) -> str:
+    """Land the raw feeds (all three, or the named datasets) as bronze JSON snapshots.
+
+    Returns the bronze root.
+    """
     root = lake.path("bronze/landed")
     for dataset, table in DATASETS:
-        land_snapshots(_raw(lake.spark, lake.input_root, table), root, dataset)
+        if datasets is None or dataset in datasets:
+            land_snapshots(_raw(lake.spark, lake.input_root, table), root, dataset)
     return root
 
 

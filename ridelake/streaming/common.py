@@ -39,7 +39,7 @@ def position_stream(spark: SparkSession, path: str, files_per_batch: int = DEFAU
 
 def landed_position_stream(lake: Lake, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Land any new raw polls as bronze snapshots, then stream the bronze folder."""
-    land_all(lake)
+    land_all(lake, [POSITIONS_DATASET])
     return position_stream(lake.spark, bronze_positions_root(lake), files_per_batch)
 
 
