@@ -1,11 +1,8 @@
-"""Geometry operators: nearest stop, stops within a radius, and near pairs.
+"""Geometry operators: near pairs of points.
 
-Distances are great-circle metres (``haversine_m``).  Nearest-stop work never
-fans rows out: each point carries its line's stop list as an array (one short
-list per line and day, taken from the line's reply) and scans it in-row with
-higher-order functions.  Near pairs are found through a grid whose cells are
-wide enough that any pair within the radius lies in neighbouring cells, so
-only candidates close by are ever compared.
+Distances are great-circle metres (``haversine_m``).  Near pairs are found
+through a grid whose cells are wide enough that any pair within the radius
+lies in neighbouring cells, so only candidates close by are ever compared.
 """
 
 from __future__ import annotations
@@ -18,30 +15,6 @@ from pyspark.sql import functions as F
 from ridelake.functions import EARTH_RADIUS_M, haversine_m
 
 
-def stop_arrays(stops: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per ``keys`` with ``stops``: array of (cp, py, px) having coordinates."""
-    usable = stops.where(F.col("py").isNotNull() & F.col("px").isNotNull())
-    return usable.groupBy(*keys).agg(F.collect_list(F.struct("cp", "py", "px")).alias("stops"))
-
-
-def _distances(stops: Column, lat: Column, lon: Column) -> Column:
-    """Array of (metres, cp) from the point to each stop, in list order."""
-    return F.transform(
-        stops, lambda s: F.struct(haversine_m(lat, lon, s["py"], s["px"]).alias("metres"), s["cp"].alias("cp"))
-    )
-
-
-def nearest(stops: Column, lat: Column, lon: Column) -> Column:
-    """(metres, cp) of the nearest stop, ties to the smaller cp; null for no stops."""
-    d = _distances(stops, lat, lon)
-    return F.when(F.size(stops) > 0, F.array_min(d))
-
-
-def within(stops: Column, lat: Column, lon: Column, radius_m: float) -> Column:
-    """Array of (metres, cp) of the stops within ``radius_m``."""
-    return F.filter(_distances(stops, lat, lon), lambda s: s["metres"] <= F.lit(radius_m))
-
-
 def near_pairs(points: DataFrame, group: list[str], key: str, radius_m: float) -> DataFrame:
     """Pairs of points of the same ``group`` within ``radius_m``, with ``key`` a < b.
 

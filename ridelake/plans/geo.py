@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions import line_code, utc_date, utc_hour, valid_coordinates
+from ridelake.functions import haversine_m, line_code, utc_date, utc_hour, valid_coordinates
 from ridelake.operators.joins import broadcast_if_bounded
-from ridelake.operators.geo import near_pairs, nearest, stop_arrays, within
+from ridelake.operators.geo import near_pairs
 from ridelake.plans.fleet import VALID_XY_SQL
 from ridelake.plans.silver import LINE_CODE_SQL
 from ridelake.plans.stops import LATEST_STOPS_SQL, latest_stops
@@ -16,24 +16,40 @@ from ridelake.plans.tracks import HAVERSINE_SQL, POINTS_SQL, points
 from ridelake.sources import tables
 
 
-# Line-days of stop lists shipped to every executor at most (one row each).
-STOP_ARRAY_ROWS = 1_000_000
+# Stop rows (one per stop of a line's latest list per day) shipped to every
+# executor at most; each is a few numbers.
+STOP_ROWS = 5_000_000
 
 
-def _points_with_stops(spark: SparkSession, input_root: str) -> DataFrame:
-    """Track points with their line's latest stop list of the UTC capture date."""
-    pts = points(spark, input_root).withColumn("date", utc_date("ta"))
-    arrays = stop_arrays(latest_stops(tables.stop_lists(spark, input_root)), ["date", "cl"])
-    # One short row per line and day: broadcast once its size is measured, so
-    # the points are never shuffled by line and a hot line cannot skew the join.
-    return pts.join(broadcast_if_bounded(arrays, STOP_ARRAY_ROWS), ["date", "cl"], "left")
+def _line_stops(spark: SparkSession, input_root: str) -> DataFrame:
+    """Stops of each line's latest stop list per UTC date, with coordinates."""
+    st = latest_stops(tables.stop_lists(spark, input_root)).where(F.col("py").isNotNull() & F.col("px").isNotNull())
+    return st.select("date", "cl", "cp", F.col("py").alias("sy"), F.col("px").alias("sx"))
+
+
+def _with_line_stops(pts: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each point next to every stop of its line that day, with the distance.
+
+    The stop side is broadcast once its size is measured, so the points keep
+    their partitioning and order: the candidates are produced and reduced in
+    the same task, never shuffled, and a hot line cannot skew the join.
+    """
+    joined = pts.join(broadcast_if_bounded(stops, STOP_ROWS), ["date", "cl"], "left")
+    return joined.withColumn("metres", haversine_m(F.col("py"), F.col("px"), F.col("sy"), F.col("sx")))
 
 
 def nearest_stop_per_ping(spark: SparkSession, input_root: str) -> DataFrame:
-    """For every distinct ping, the nearest stop of its line that day and the distance."""
-    df = _points_with_stops(spark, input_root)
-    best = nearest(F.coalesce("stops", F.array()), F.col("py"), F.col("px"))
-    return df.select("date", "cl", "p", "ta", best["cp"].alias("cp"), best["metres"].alias("metres"))
+    """For every distinct ping, the nearest stop of its line that day and the distance.
+
+    Ties go to the smaller stop code; both are null when the line has no stop
+    that day.  The points come out of their de-duplication window partitioned
+    and sorted by (p, ta), which the final aggregate reuses without a shuffle.
+    """
+    pts = points(spark, input_root).withColumn("date", utc_date("ta"))
+    cand = _with_line_stops(pts, _line_stops(spark, input_root))
+    best = F.min(F.when(F.col("cp").isNotNull(), F.struct(F.col("metres"), F.col("cp"))))
+    out = cand.groupBy("p", "ta").agg(F.first("date").alias("date"), F.first("cl").alias("cl"), best.alias("b"))
+    return out.select("date", "cl", "p", "ta", F.col("b.cp").alias("cp"), F.col("b.metres").alias("metres"))
 
 
 def off_route(spark: SparkSession, input_root: str, distance_m: float = 500.0) -> DataFrame:
@@ -51,12 +67,11 @@ def visits(spark: SparkSession, input_root: str, radius_m: float = 50.0) -> Data
     Gaps and islands: in the (p, cl, date) sequence each point has an index;
     for the points at one stop, index minus rank is constant along a run.
     """
-    df = _points_with_stops(spark, input_root).where(F.col("cl").isNotNull())
+    pts = points(spark, input_root).where(F.col("cl").isNotNull()).withColumn("date", utc_date("ta"))
     seq = Window.partitionBy("p", "cl", "date").orderBy("ta")
-    indexed = df.withColumn("_i", F.row_number().over(seq))
-    at = indexed.select(
-        "date", "cl", "p", "ta", "_i", F.explode(within(F.coalesce("stops", F.array()), F.col("py"), F.col("px"), radius_m)).alias("_s")
-    ).select("date", "cl", "p", "ta", "_i", F.col("_s.cp").alias("cp"))
+    indexed = pts.withColumn("_i", F.row_number().over(seq))
+    at = _with_line_stops(indexed, _line_stops(spark, input_root)).where(F.col("metres") <= F.lit(radius_m))
+    at = at.select("date", "cl", "p", "ta", "_i", "cp")
     run = Window.partitionBy("p", "cl", "date", "cp").orderBy("_i")
     islands = at.withColumn("_run", F.col("_i") - F.row_number().over(run))
     return islands.groupBy("date", "cl", "cp", "p", "_run").agg(
