@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake import schemas
 from ridelake.functions import haversine_m, line_code, normal_stop_name, utc_date
-from ridelake.operators.flatten import stop_elements
+from ridelake.operators.flatten import on_day, stop_elements
 from ridelake.operators.joins import broadcast_if_bounded
 from ridelake.operators.selection import first_per_group, latest_snapshot_rows, ordered_asc
 from ridelake.plans import gold as gold_plan
@@ -250,14 +251,11 @@ def apply_stop_day(lake: Lake, day: dt.date) -> None:
     """Merge one UTC day of stop snapshots into the stored stop master."""
     spark = lake.spark
     path = lake.path("master/stops")
-    from ridelake.operators.flatten import on_day
-
     day_el = stop_elements(on_day(tables.stop_lists(spark, lake.input_root), day))
     day_rows = _master_rows(day_el)
     try:
         master = spark.read.schema(STOP_MASTER).parquet(path)
-        master.limit(1).collect()
-    except Exception:
+    except AnalysisException:
         master = spark.createDataFrame([], STOP_MASTER)
     checkpoint_dir(spark)
     merged = merge_master(master, day_rows).checkpoint(eager=True)
