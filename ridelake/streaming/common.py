@@ -18,7 +18,7 @@ POSITIONS_DATASET = "posicao_by_linha"
 # Snapshot files taken per micro-batch at most.  One poll of one fetcher is
 # one file; live polling brings a few per trigger, and a catch-up run after a
 # pause is split into batches of this many.
-DEFAULT_FILES_PER_BATCH = 512
+DEFAULT_FILES_PER_BATCH = 1024
 
 
 def bronze_positions_root(lake: Lake) -> str:
