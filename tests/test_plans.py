@@ -67,3 +67,27 @@ def _check_jvm_only(spark, odd, capsys):
 def test_ordering_windows_are_bounded_by_day(spark, odd, capsys):
     plan = _plan(tracks.vehicle_speed_between_pings(spark, odd), capsys)
     assert "hashpartitioning(p#" in plan and "day#" in plan
+
+
+def test_stored_tables_prune_date_partitions(spark, odd, capsys):
+    from ridelake import schemas
+    from ridelake.sinks.lake import read_dates
+
+    lake = Lake(spark, odd)
+    silver.silver_positions(spark, odd)
+    df = read_dates(spark, lake.silver_positions, schemas.SILVER_POSITIONS, [dt.date(2025, 3, 10)])
+    plan = _plan(df, capsys)
+    assert "PartitionFilters: [isnotnull(date" in plan and "date#" in plan
+
+
+def test_first_per_group_ignores_partitioning(spark, odd):
+    from pyspark.sql import functions as F
+
+    from ridelake import schemas
+    from ridelake.operators.selection import first_per_group, ordered_asc
+
+    g = gold.gold_positions(spark, odd).select(schemas.GOLD_COLUMNS)
+    key = ["codigo_linha", "date"]
+    a = first_per_group(g, key, ordered_asc(schemas.GOLD_COLUMNS))
+    b = first_per_group(g.repartition(13).orderBy(F.rand(11)), key, ordered_asc(schemas.GOLD_COLUMNS))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
