@@ -109,6 +109,19 @@ def stop_headways(spark: SparkSession, input_root: str) -> DataFrame:
     )
 
 
+def stop_dwell_times(spark: SparkSession, input_root: str) -> DataFrame:
+    """Per line, stop and day: visits and how long vehicles stayed (departed minus arrived)."""
+    v = visits(spark, input_root).withColumn(
+        "dwell_s", (F.unix_micros("departed") - F.unix_micros("arrived")) / F.lit(1e6)
+    )
+    return v.groupBy("date", "cl", "cp").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.avg("dwell_s").alias("mean_dwell_s"),
+        F.max("dwell_s").alias("max_dwell_s"),
+        F.count_if(F.col("pings") == 1).alias("single_ping_visits"),
+    )
+
+
 def headway_regularity(spark: SparkSession, input_root: str) -> DataFrame:
     """How even the service of each line is per day: spread of the headways at its stops.
 
@@ -185,6 +198,14 @@ SELECT date, cl, cp, arrived, p, previous_p, headway_s FROM (
 WHERE previous_p IS NOT NULL
 """
 
+STOP_DWELL_TIMES_SQL = f"""
+SELECT date, cl, cp, count(*) AS visits,
+       avg((epoch_us(departed) - epoch_us(arrived)) / 1e6) AS mean_dwell_s,
+       max((epoch_us(departed) - epoch_us(arrived)) / 1e6) AS max_dwell_s,
+       count(*) FILTER (WHERE pings = 1) AS single_ping_visits
+FROM ({STOP_VISITS_SQL}) GROUP BY date, cl, cp
+"""
+
 HEADWAY_REGULARITY_SQL = f"""
 SELECT date, cl, count(*) AS headways, count(DISTINCT cp) AS stops, avg(headway_s) AS mean_s,
        stddev_pop(headway_s) AS stddev_s,
