@@ -22,7 +22,9 @@ def near_pairs(points: DataFrame, group: list[str], key: str, radius_m: float) -
     wide in longitude as a ``radius`` can span at the group's highest
     latitude, so a pair within the radius always sits in the same or
     neighbouring cells: each point is compared only with the points of its
-    3 x 3 neighbourhood.  Output: group columns, ``<key>1``, ``<key>2``, metres.
+    3 x 3 neighbourhood.  Longitudes are not wrapped at +/-180 degrees, so a
+    pair straddling the antimeridian is not found.  Output: group columns,
+    ``<key>1``, ``<key>2``, metres.
     """
     dlat = math.degrees(radius_m / EARTH_RADIUS_M)
     half = math.sin(radius_m / (2 * EARTH_RADIUS_M))
