@@ -18,12 +18,12 @@ from ridelake.functions import EARTH_RADIUS_M, haversine_m
 def near_pairs(points: DataFrame, group: list[str], key: str, radius_m: float) -> DataFrame:
     """Pairs of points of the same ``group`` within ``radius_m``, with ``key`` a < b.
 
-    Points carry ``py``/``px``.  Cells are ``radius`` tall in latitude, and as
-    wide in longitude as a ``radius`` can span at the group's highest
-    latitude, so a pair within the radius always sits in the same or
-    neighbouring cells: each point is compared only with the points of its
-    3 x 3 neighbourhood.  Longitudes are not wrapped at +/-180 degrees, so a
-    pair straddling the antimeridian is not found.  Output: group columns,
+    Points carry ``py``/``px``.  Cells are ``radius`` tall in latitude; in
+    longitude the circle is cut into N equal cells, each at least as wide as
+    a ``radius`` can span at the group's highest latitude, and cell indices
+    wrap around at +/-180 degrees.  A pair within the radius therefore always
+    sits in the same or neighbouring cells, so each point is compared only
+    with the points of its 3 x 3 neighbourhood.  Output: group columns,
     ``<key>1``, ``<key>2``, metres.
     """
     dlat = math.degrees(radius_m / EARTH_RADIUS_M)
@@ -32,20 +32,27 @@ def near_pairs(points: DataFrame, group: list[str], key: str, radius_m: float) -
     phi = F.radians(F.max(F.abs(F.col("py"))).over(w))
     ratio = F.lit(half) / F.cos(phi)
     dlon = F.when(ratio >= 1, F.lit(360.0)).otherwise(F.degrees(2 * F.asin(ratio)))
-    cells = points.withColumn("_cy", F.floor(F.col("py") / F.lit(dlat))).withColumn(
-        "_cx", F.floor(F.col("px") / dlon)
+    n_cells = F.greatest(F.lit(1), F.floor(F.lit(360.0) / dlon))
+    cells = (
+        points.withColumn("_n", n_cells)
+        .withColumn("_cy", F.floor(F.col("py") / F.lit(dlat)))
+        .withColumn("_cx", F.pmod(F.floor((F.col("px") + F.lit(180.0)) / (F.lit(360.0) / F.col("_n"))), F.col("_n")))
     )
     a = cells.select(*group, F.col(key).alias("_a"), F.col("py").alias("_apy"), F.col("px").alias("_apx"), "_cy", "_cx")
-    shifts = F.array(*[F.struct(F.lit(i).alias("dy"), F.lit(j).alias("dx")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    # Neighbouring cells of each point, wrapped around the antimeridian; with
+    # fewer than three longitude cells the wrapped shifts repeat, so keep each once.
+    shifts = F.array_distinct(
+        F.array(
+            *[
+                F.struct((F.col("_cy") + F.lit(i)).alias("cy"), F.pmod(F.col("_cx") + F.lit(j), F.col("_n")).alias("cx"))
+                for i in (-1, 0, 1)
+                for j in (-1, 0, 1)
+            ]
+        )
+    )
     b = cells.select(
-        *group,
-        F.col(key).alias("_b"),
-        F.col("py").alias("_bpy"),
-        F.col("px").alias("_bpx"),
-        F.explode(shifts).alias("_s"),
-        "_cy",
-        "_cx",
-    ).select(*group, "_b", "_bpy", "_bpx", (F.col("_cy") + F.col("_s.dy")).alias("_cy"), (F.col("_cx") + F.col("_s.dx")).alias("_cx"))
+        *group, F.col(key).alias("_b"), F.col("py").alias("_bpy"), F.col("px").alias("_bpx"), F.explode(shifts).alias("_s")
+    ).select(*group, "_b", "_bpy", "_bpx", F.col("_s.cy").alias("_cy"), F.col("_s.cx").alias("_cx"))
     cond = [a[g].eqNullSafe(b[g]) for g in group] + [a["_cy"] == b["_cy"], a["_cx"] == b["_cx"], a["_a"] < b["_b"]]
     joined = a.join(b, cond, "inner")
     metres = haversine_m(F.col("_apy"), F.col("_apx"), F.col("_bpy"), F.col("_bpx"))

@@ -91,3 +91,20 @@ def test_near_pairs_equal_all_pairs_brute_force(spark):
                 if a[1] < b[1] and _hav(a[2], a[3], b[2], b[3]) <= 100.0:
                     want.add((g, a[1], b[1]))
     assert want and got == want
+
+
+def test_near_pairs_across_the_antimeridian_and_with_wide_radius(spark):
+    rows = [
+        (0, "a", 10.0, 179.9995), (0, "b", 10.0, -179.9995), (0, "c", 10.0, 179.99),
+        (1, "a", 89.9999, 0.0), (1, "b", 89.9999, 120.0), (1, "c", 89.9999, -120.0), (1, "d", 0.0, 0.0),
+    ]
+    df = spark.createDataFrame(rows, "g int, p string, py double, px double")
+    for radius in (150.0, 2000.0):
+        got = {(r.g, r.p1, r.p2) for r in near_pairs(df, ["g"], "p", radius).collect()}
+        want = {
+            (a[0], a[1], b[1])
+            for a in rows
+            for b in rows
+            if a[0] == b[0] and a[1] < b[1] and _hav(a[2], a[3], b[2], b[3]) <= radius
+        }
+        assert got == want
