@@ -77,17 +77,27 @@ def fetch_and_land(keys: DataFrame, endpoint: str, transport_factory: TransportF
     return landed.parquet(replies_path).where(F.col("fetch_run") == run_marker).drop("fetch_run")
 
 
-def http_transport(base_url: str, token: Callable[[], str], timeout_s: float = 10.0, retries: int = 2, backoff_s: float = 0.5) -> TransportFactory:
+def http_transport(
+    base_url: str,
+    token: Callable[[], str],
+    timeout_s: float = 10.0,
+    retries: int = 2,
+    backoff_s: float = 0.5,
+    handlers: Callable[[], list] | None = None,
+) -> TransportFactory:
     """Transport over HTTPS: logs in once per partition, then GETs each key.
 
     ``token`` is called on the executor to obtain the credential, so it never
     enters a DataFrame, a plan or an error text.  Timeouts give a null status;
-    server errors are retried up to ``retries`` times with linear backoff.
+    server errors and timeouts are retried up to ``retries`` times with linear
+    backoff.  ``handlers`` builds extra urllib handlers (proxies, custom
+    schemes) on the executor.
     """
 
     def make() -> Transport:
         jar = CookieJar()
-        opener = urllib.request.build_opener(urllib.request.HTTPCookieProcessor(jar))
+        extra = handlers() if handlers else []
+        opener = urllib.request.build_opener(urllib.request.HTTPCookieProcessor(jar), *extra)
         login = f"{base_url}/Login/Autenticar?token={urllib.parse.quote(token())}"
         try:
             opener.open(urllib.request.Request(login, method="POST"), timeout=timeout_s).read()

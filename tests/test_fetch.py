@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import urllib.request
 
 from pyspark.sql import functions as F
 
@@ -92,3 +93,51 @@ def test_snapshot_listing_matches_files_on_disk(spark, odd, fresh_lake):
                 on_disk[os.path.relpath(full, root)] = os.path.getsize(full)
     assert {r.object: r.bytes for r in listed} == on_disk
     assert {r.dataset for r in listed} == {"linhas", "paradas_by_linha", "posicao_by_linha"}
+
+
+class _ReplayHandler(urllib.request.BaseHandler):
+    """urllib handler answering a made-up ``replay://`` feed from a dict, no network."""
+
+    def __init__(self, answers, calls):
+        self.answers = answers
+        self.calls = calls
+
+    def replay_open(self, req):
+        import io
+        import urllib.error
+        import urllib.response
+
+        url = req.full_url
+        self.calls.append(url)
+        if "/Login/" in url:
+            return urllib.response.addinfourl(io.BytesIO(b"true"), {}, url, 200)
+        key = url.rsplit("=", 1)[1]
+        answer = self.answers[key]
+        if callable(answer):
+            answer = answer()
+        status, body = answer
+        if status is None:
+            raise urllib.error.URLError("timed out")
+        if status >= 400:
+            raise urllib.error.HTTPError(url, status, "error", {}, io.BytesIO(body.encode()))
+        return urllib.response.addinfourl(io.BytesIO(body.encode()), {}, url, status)
+
+
+def test_http_transport_statuses_retries_and_timeouts():
+    from ridelake.sources.fetch import http_transport
+
+    flaky = iter([(500, "<html>busy</html>"), (200, '[{"cp":1}]')])
+    # Replies made up for the test; the token is a placeholder, not a credential.
+    answers = {"11": (200, "[]"), "12": (401, '{"Message":"denied"}'), "13": (None, None), "14": lambda: next(flaky)}
+    calls = []
+    factory = http_transport(
+        "replay://feed", lambda: "placeholder", retries=2, backoff_s=0.0, handlers=lambda: [_ReplayHandler(answers, calls)]
+    )
+    call = factory()
+    assert call(schemas.STOPS_BY_LINE, "11")[:2] == (200, "[]")
+    assert call(schemas.STOPS_BY_LINE, "12")[:2] == (401, '{"Message":"denied"}')
+    assert call(schemas.STOPS_BY_LINE, "13")[:2] == (None, None)
+    assert call(schemas.STOPS_BY_LINE, "14")[:2] == (200, '[{"cp":1}]')
+    assert sum("codigoLinha=13" in u for u in calls) == 3
+    assert sum("codigoLinha=12" in u for u in calls) == 1
+    assert sum("/Login/" in u for u in calls) == 1
