@@ -163,15 +163,24 @@ def vehicle_last_known_position(spark: SparkSession, input_root: str) -> DataFra
     return first_per_group(e, ["p"], order)
 
 
-def approx_distinct_vehicles(spark: SparkSession, input_root: str) -> DataFrame:
-    """Estimated distinct vehicles per line and day from mergeable HLL sketches.
+# HLL sketch size: 2^14 registers, about 0.8% relative standard error.
+HLL_LG_K = 14
+
 
-    The sketch keeps exact coupon lists while a group is small, so counts
-    under a hundred come out exact, and large groups stay within a few percent.
+def distinct_estimate(df: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
+    """Estimated distinct non-null values of ``column`` per ``keys`` from mergeable HLL sketches.
+
+    The sketch keeps exact coupon lists while a group is small, so small counts
+    come out exact; large ones stay within a few standard errors (0.8% each).
+    Sketches merge map-side, so a hot key costs one sketch per task.
     """
-    e = elements(spark, input_root).where(F.col("p").isNotNull())
-    sketches = e.groupBy("date", "cl").agg(F.hll_sketch_agg("p", 12).alias("sketch"))
-    return sketches.select("date", "cl", F.hll_sketch_estimate("sketch").alias("vehicles"))
+    sketches = df.where(F.col(column).isNotNull()).groupBy(*keys).agg(F.hll_sketch_agg(column, HLL_LG_K).alias("_sketch"))
+    return sketches.select(*keys, F.hll_sketch_estimate("_sketch").alias(alias))
+
+
+def approx_distinct_vehicles(spark: SparkSession, input_root: str) -> DataFrame:
+    """Estimated distinct vehicles per line and day, cheap at scale."""
+    return distinct_estimate(elements(spark, input_root), ["date", "cl"], "p", "vehicles")
 
 
 QUANTILE_ACCURACY = 10_000

@@ -51,3 +51,25 @@ def test_fetch_latency_quantiles_rank_bounds(spark, odd):
         assert got[ep].calls == len(vals)
         for q, col in [(0.5, "p50_ms"), (0.9, "p90_ms"), (0.99, "p99_ms")]:
             assert _rank_ok(vals, getattr(got[ep], col), q)
+
+
+def test_distinct_estimate_bounds_on_large_groups(spark):
+    sizes = [1, 50, 99, 150, 1000, 20000]
+    rows = spark.range(sum(sizes)).select(F.col("id"))
+    bounds = []
+    start = 0
+    for g, n in enumerate(sizes):
+        bounds.append((g, start, start + n))
+        start += n
+    cases = F.lit(None)
+    for g, lo, hi in bounds:
+        cases = F.when((F.col("id") >= lo) & (F.col("id") < hi), F.lit(g)).otherwise(cases)
+    # Made-up vehicle codes, each value repeated three times to check repeats count once.
+    df = rows.withColumn("g", cases).withColumn("v", F.concat(F.lit("bus-"), F.col("id").cast("string")))
+    df = df.unionByName(df).unionByName(df)
+    got = {r.g: r.n for r in fleet.distinct_estimate(df, ["g"], "v", "n").collect()}
+    for g, n in enumerate(sizes):
+        if n < 100:
+            assert got[g] == n
+        else:
+            assert abs(got[g] - n) <= 0.05 * n
