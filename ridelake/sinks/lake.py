@@ -39,10 +39,17 @@ def lake_base(spark: SparkSession) -> str:
 
 
 def lake_for(spark: SparkSession, input_root: str) -> str:
-    """Lake folder for one input root, so lakes built from different inputs never mix."""
+    """Lake folder for one input root and library version.
+
+    Lakes built from different inputs never mix, and a release that changes
+    table layouts starts a fresh lake instead of resuming old stream
+    checkpoints against new formats.
+    """
+    from ridelake import __version__
+
     key = os.path.abspath(input_root) if "://" not in input_root else input_root
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return f"{lake_base(spark)}/lake-{digest}"
+    return f"{lake_base(spark)}/lake-{digest}-v{__version__}"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
