@@ -122,3 +122,18 @@ def test_second_dimension_fetch_multiplies_gold_but_not_latest(spark, scratch_di
         spark.createDataFrame(rows, schemas.RAW_TABLES[name]).write.parquet(os.path.join(root, f"{name}.parquet"))
     assert gold.gold_positions(spark, root).count() == 4
     assert stops.gold_latest_dims(spark, root).count() == 1
+
+
+def test_daily_refresh_touches_only_its_day(spark, odd, fresh_lake):
+    from ridelake.sinks.lake import read_dates
+
+    lake = Lake(spark, odd)
+    gold.gold_positions(spark, odd)
+    other, day = dt.date(2025, 3, 9), dt.date(2025, 3, 10)
+    before = read_dates(spark, lake.gold, schemas.GOLD, [other]).checkpoint(eager=True)
+    first = storage.refresh_dimensions(lake, day, rebuild_positions=True).checkpoint(eager=True)
+    again = storage.refresh_dimensions(lake, day, rebuild_positions=True)
+    after = read_dates(spark, lake.gold, schemas.GOLD, [other])
+    assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+    assert first.where(F.col("date") != F.lit(day)).count() == 0 and first.count() > 0
