@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.sinks.lake import checkpoint_dir
+from ridelake.sinks.lake import cut_lineage
 
 
 def list_edges(lists: DataFrame, list_col: str, node: str = "cp") -> DataFrame:
@@ -30,43 +30,40 @@ def list_edges(lists: DataFrame, list_col: str, node: str = "cp") -> DataFrame:
     return edges.distinct()
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both orientations of each edge, as (u, v)."""
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and an order-free sum over them; equal for equal edge sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every node: the smallest node id reachable from it.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
     contract each component into a star around its smallest id in O(log^2 n)
     rounds; a round touches only edges, never a whole component at once.
-    Output: node, component.
+    Rounds go on until one changes no edge.  Output: node, component.
     """
-    e = _cut(_undirected(edges))
-    for _ in range(max_rounds):
-        before = e
+    e = cut_lineage(_undirected(edges))
+    before, now = None, _fingerprint(e)
+    while now != before and now[0]:
         # Large star: connect every larger neighbour of u to u's smallest neighbour-or-self.
-        m = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = e.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-        e = _cut(_undirected(large.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+        m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = e.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
+        e = cut_lineage(_undirected(large))
         # Small star: connect u and its smaller neighbours to the smallest of them.
         lower = e.where(F.col("v") < F.col("u"))
-        m2 = lower.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        small = lower.join(m2, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
-            m2.select(F.col("u").alias("a"), F.col("m").alias("b"))
+        m2 = lower.groupBy("u").agg(F.min("v").alias("m"))
+        small = lower.join(m2, "u").select(F.col("v").alias("src"), F.col("m").alias("dst")).unionByName(
+            m2.select(F.col("u").alias("src"), F.col("m").alias("dst"))
         )
-        small = small.where(F.col("a") != F.col("b"))
-        e = _cut(_undirected(small.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
-        changed = e.exceptAll(before).limit(1).count() + before.exceptAll(e).limit(1).count()
-        if changed == 0:
-            break
+        e = cut_lineage(_undirected(small.where(F.col("src") != F.col("dst"))))
+        before, now = now, _fingerprint(e)
     centre = e.groupBy("u").agg(F.min("v").alias("c"))
     out = nodes.select(F.col("node")).join(centre, nodes["node"] == centre["u"], "left")
     return out.select("node", F.least(F.coalesce("c", "node"), F.col("node")).alias("component"))
@@ -83,11 +80,11 @@ def hop_distances(edges: DataFrame, source, max_hops: int | None = None) -> Data
     every round because each feeds the next.  Output: node, hops.
     """
     spark = edges.sparkSession
-    out_edges = _cut(edges.select("src", "dst"))
+    out_edges = cut_lineage(edges.select("src", "dst"))
     present = out_edges.where((F.col("src") == F.lit(source)) | (F.col("dst") == F.lit(source))).limit(1).count()
     if not present:
         return spark.createDataFrame([], "node bigint, hops bigint")
-    reached = _cut(spark.createDataFrame([(source, 0)], "node bigint, hops bigint"))
+    reached = cut_lineage(spark.createDataFrame([(source, 0)], "node bigint, hops bigint"))
     frontier = reached
     hops = 0
     while max_hops is None or hops < max_hops:
@@ -99,10 +96,10 @@ def hop_distances(edges: DataFrame, source, max_hops: int | None = None) -> Data
             .join(reached.select("node"), "node", "left_anti")
             .select("node", F.lit(hops).cast("bigint").alias("hops"))
         )
-        nxt = _cut(nxt)
+        nxt = cut_lineage(nxt)
         if nxt.isEmpty():
             break
-        reached = _cut(reached.unionByName(nxt))
+        reached = cut_lineage(reached.unionByName(nxt))
         frontier = nxt
     return reached
 
@@ -120,10 +117,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     if n_nodes == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = _cut(edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
-    dangling_nodes = _cut(nodes.join(out_deg, nodes["node"] == out_deg["src"], "left_anti").select("node"))
-    nodes = _cut(nodes.select("node"))
-    ranks = _cut(nodes.select("node", F.lit(1.0 / n_nodes).alias("rank")))
+    weighted = cut_lineage(edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
+    dangling_nodes = cut_lineage(nodes.join(out_deg, nodes["node"] == out_deg["src"], "left_anti").select("node"))
+    nodes = cut_lineage(nodes.select("node"))
+    ranks = cut_lineage(nodes.select("node", F.lit(1.0 / n_nodes).alias("rank")))
     base = (1.0 - damping) / n_nodes
     for it in range(1, max_iter + 1):
         dangling = dangling_nodes.join(ranks, "node").agg(F.sum("rank")).first()[0] or 0.0
@@ -134,7 +131,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             "node",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n_nodes))).alias("rank"),
         )
-        prev, ranks = ranks, _cut(new)
+        prev, ranks = ranks, cut_lineage(new)
         if it % CHECKPOINT_EVERY == 0:
             delta = ranks.join(prev.withColumnRenamed("rank", "old"), "node").agg(
                 F.sum(F.abs(F.col("rank") - F.col("old")))

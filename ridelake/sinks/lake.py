@@ -15,6 +15,7 @@ import hashlib
 import os
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,6 +63,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, keep it in the shared checkpoint folder and forget how it was made.
+
+    A plain ``checkpoint()`` computes its last stage twice, for the count and for the
+    files; here the second pass reads a copy on the executors' disks, which is dropped
+    afterwards and recomputed if an executor is lost meanwhile.
+    """
+    checkpoint_dir(df.sparkSession)
+    computed = df.persist(StorageLevel.DISK_ONLY)
+    out = computed.checkpoint(eager=True)
+    computed.unpersist()
+    return out
+
+
 def write_dates(
     df: DataFrame,
     path: str,
