@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +26,12 @@ from ridelake.llm.words import text_blocks
 
 TOKENIZER = "word_bpe_49k.json"
 LIMIT = 2048
-# Words and token pairs remembered by a worker, about 60 MB each.
-REMEMBERED = 400_000
+# Stretches of text, words and token pairs remembered by a worker, about 120 MB each.
+REMEMBERED = 800_000
 
 END = "</w>"
+# Words of lower-case ASCII text without apostrophes.
+ASCII_WORD = re.compile(r"[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 
 
 class PrefixCounter:
@@ -42,9 +45,14 @@ class PrefixCounter:
             raise ValueError(f"expected a BPE tokenizer whose words end in {END}")
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(model["merges"])}
         self.tokens = model["vocab"]
-        self.longest = max(len(t.removesuffix(END)) for t in self.tokens)
+        # Longest token, without its end mark, for each last three symbols; shorter tokens fit anyway.
+        self.longest: dict[str, int] = {}
+        for token in self.tokens:
+            symbols = token.removesuffix(END)
+            self.longest[symbols[-3:]] = max(len(symbols), self.longest.get(symbols[-3:], 0))
         self.special = [t["content"] for t in parts["added_tokens"]]
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.chunks: dict[str, int] = {}
         self.words: dict[str, int] = {}
 
     def merged(self, symbols: list[str]) -> list[str]:
@@ -69,30 +77,35 @@ class PrefixCounter:
             known = self.pairs[key] = self.merged(symbols) == [t for t in key if t]
         return known
 
-    def _last(self, symbols: str, end: int, last: list[str], mark: str) -> str:
-        for start in range(max(0, end - self.longest), end):
-            token = symbols[start:end] + mark
-            if token in self.tokens and self.stays(last[start], token):
-                return token
-        raise ValueError(f"no token ends {symbols[:end]!r}")
-
     def at_prefixes(self, symbols: str, every: bool = True) -> list[int]:
         """Tokens of each prefix of one word of byte symbols, or only of the word."""
-        last, counts, out = [""], [0], []
-        for end in range(1, len(symbols) + 1):
-            if every or end == len(symbols):
-                token = self._last(symbols, end, last, END)
-                out.append(counts[end - len(token) + len(END)] + 1)
-            if end < len(symbols):
-                token = self._last(symbols, end, last, "")
-                last.append(token)
-                counts.append(counts[end - len(token)] + 1)
+        tokens, pairs, longest = self.tokens, self.pairs, self.longest
+        last, counts, out, size = [""], [0], [], len(symbols)
+        for end in range(1, size + 1):
+            low = end - longest.get(symbols[end - 3 if end > 3 else 0 : end], 2)
+            # A prefix is a word of its own, and the start of a longer one.
+            for mark in ((END, "") if every or end == size else ("",)):
+                for start in range(low if low > 0 else 0, end):
+                    token = symbols[start:end] + mark
+                    if token in tokens:
+                        stays = pairs.get((last[start], token))
+                        if stays or stays is None and self.stays(last[start], token):
+                            break
+                else:
+                    raise ValueError(f"no token ends {symbols[:end]!r}")
+                if mark:
+                    out.append(counts[start] + 1)
+                    if end == size:
+                        return out
+                else:
+                    last.append(token)
+                    counts.append(counts[start] + 1)
         return out
 
     def _pieces(self, chunk: str) -> list[str]:
         """Words of byte symbols, or special tokens, that make up text without blanks."""
-        if chunk.isascii() and chunk.isalpha():
-            return [chunk.lower()]
+        if chunk.isascii() and chunk.isprintable() and "'" not in chunk and not any(s in chunk for s in self.special):
+            return ASCII_WORD.findall(chunk.lower())
         for special in self.special:
             if special in chunk:
                 before, _, after = chunk.partition(special)
@@ -102,13 +115,24 @@ class PrefixCounter:
 
     def count(self, chunk: str) -> int:
         """Tokens of a stretch of text."""
-        known = self.words.get(chunk)
+        known = self.chunks.get(chunk)
         if known is None:
-            known = sum(1 if p in self.special else self.at_prefixes(p, every=False)[0] for p in self._pieces(chunk) if p)
+            known = sum(1 if p in self.special else self.count_word(p) for p in self._pieces(chunk) if p)
+            if len(self.chunks) >= REMEMBERED:
+                self.chunks.clear()
+            if len(chunk) <= 64:
+                self.chunks[chunk] = known
+        return known
+
+    def count_word(self, symbols: str) -> int:
+        """Tokens of one word of byte symbols."""
+        known = self.words.get(symbols)
+        if known is None:
+            known = self.at_prefixes(symbols, every=False)[0]
             if len(self.words) >= REMEMBERED:
                 self.words.clear()
-            if len(chunk) <= 64:
-                self.words[chunk] = known
+            if len(symbols) <= 64:
+                self.words[symbols] = known
         return known
 
     def chunk_prefixes(self, chunk: str) -> list[int]:
@@ -142,7 +166,7 @@ class PrefixCounter:
         total = at = 0
         fits = len(text)
         for chunk in text.replace("\n", " ").split(" "):
-            n = self.words.get(chunk)
+            n = self.chunks.get(chunk)
             if n is None:
                 n = self.count(chunk)
             if total <= limit < total + n:
