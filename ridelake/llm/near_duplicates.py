@@ -141,7 +141,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     """Components (rep, component) after joining those that a link (a, b) connects."""
     ends = [components.select(F.col("rep").alias(x), F.col("component").alias(y)) for x, y in (("a", "src"), ("b", "dst"))]
-    between = links.join(ends[0], "a").join(ends[1], "b").where("src != dst").select("src", "dst").distinct()
+    between = cut_lineage(links.join(ends[0], "a").join(ends[1], "b").where("src != dst").select("src", "dst").distinct())
     moved = connected_components(between.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), between)
     moved = moved.select(F.col("node").alias("component"), F.col("component").alias("smaller"))
     return cut_lineage(components.join(moved, "component", "left").select("rep", F.coalesce("smaller", "component").alias("component")))
