@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.words import ALPHANUMERIC, LOWER, text_blocks
+from ridelake.sinks.lake import cut_lineage
 
 # Labelled documents used for fitting, about.
 SAMPLE_ROWS = 20_000
@@ -125,11 +126,9 @@ def telling_terms(sample: DataFrame, features: int = FEATURES) -> dict[bytes, fl
     return {bytes(r.term): r.odds for r in chosen.collect()}
 
 
-def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SeverityModel:
-    """Fit a model on documents with columns text and toxic (0 or 1; rows with neither are ignored)."""
-    labelled = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
-    every = max(1, labelled.count() // sample_rows)
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
+def train(sample: DataFrame) -> SeverityModel:
+    """Fit a model on a bounded sample of documents with columns text and toxic (0 or 1; other rows are ignored)."""
+    sample = cut_lineage(sample.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)"))
     odds = telling_terms(sample)
     if not odds:
         return SeverityModel({}, np.full(GRADES - 1, np.inf))
@@ -199,9 +198,15 @@ def severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataF
     return docs.withColumn("toxicity", score(text))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of documents with a label; one row per document and label."""
-    return docs.select("doc_id", "text").join(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Texts of about ``sample_rows`` documents with a label, taken by a hash of their id.
+
+    The labels are sampled first, so they are few enough to be sent to the documents.
+    """
+    labels = labels.where("toxic IN (0, 1)").select("doc_id", "toxic")
+    every = F.lit(max(1, -(-labels.count() // sample_rows)))
+    sample = labels.where(F.pmod(F.xxhash64("doc_id"), every) == 0)
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
 def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
