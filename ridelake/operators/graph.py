@@ -72,17 +72,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 CHECKPOINT_EVERY = 10
 
 
-def hop_distances(edges: DataFrame, source, max_hops: int | None = None) -> DataFrame:
+def hop_distances(nodes: DataFrame, edges: DataFrame, source, max_hops: int | None = None) -> DataFrame:
     """Breadth-first hop counts along directed edges from ``source``.
 
     Each round expands the frontier by one hop with a join on the edge list
     and an anti-join against the nodes already reached; both are checkpointed
-    every round because each feeds the next.  Output: node, hops.
+    every round because each feeds the next.  A source without edges reaches
+    itself; one that is no node reaches nothing.  Output: node, hops.
     """
     spark = edges.sparkSession
     out_edges = cut_lineage(edges.select("src", "dst"))
-    present = out_edges.where((F.col("src") == F.lit(source)) | (F.col("dst") == F.lit(source))).limit(1).count()
-    if not present:
+    if nodes.where(F.col("node") == F.lit(source)).isEmpty():
         return spark.createDataFrame([], "node bigint, hops bigint")
     reached = cut_lineage(spark.createDataFrame([(source, 0)], "node bigint, hops bigint"))
     frontier = reached
@@ -137,5 +137,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                 F.sum(F.abs(F.col("rank") - F.col("old")))
             ).first()[0]
             if delta is not None and delta < tol:
-                break
-    return ranks
+                return ranks
+    raise RuntimeError(f"ranks still change by {tol} or more after {max_iter} rounds")

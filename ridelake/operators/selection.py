@@ -24,11 +24,11 @@ def first_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> Data
 def latest_snapshot_rows(df: DataFrame, keys: list[str], ts_col: str = "snapshot_ts") -> DataFrame:
     """Rows of the latest ``ts_col`` within each ``keys`` group.
 
-    Uses a max-per-group aggregate joined back, which pre-aggregates map-side,
+    A null key is a group of its own.  Uses a max-per-group aggregate joined back, which pre-aggregates map-side,
     instead of a window that would gather a whole hot group in one task.
     """
     latest = df.groupBy(*keys).agg(F.max(ts_col).alias("_latest"))
-    joined = df.join(latest, on=keys, how="inner")
+    joined = join_null_safe(df, latest, keys)
     return joined.where(F.col(ts_col) == F.col("_latest")).drop("_latest")
 
 

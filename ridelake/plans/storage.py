@@ -63,6 +63,8 @@ def snapshot_listing(spark: SparkSession, input_root: str) -> DataFrame:
     parts = []
     for dataset, _ in DATASETS:
         files = list_objects(spark, f"{root}/{dataset}")
+        if LABEL_COL not in files.columns:
+            files = files.withColumn(LABEL_COL, F.lit(None).cast("string"))
         parts.append(
             files.select(
                 F.lit(dataset).alias("dataset"),

@@ -48,11 +48,12 @@ def checkpoint_for(lake: Lake, name: str) -> str:
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
-    """Process everything available now in micro-batches, then stop."""
+    """Process everything available now in micro-batches, then stop; running out of time is an error."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
+        raise TimeoutError(f"streaming query not caught up after {timeout_s} s")
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")

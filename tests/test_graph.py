@@ -65,10 +65,17 @@ def test_components_match_union_find(spark):
 
 
 def test_hops_match_bfs(spark):
-    _, edges = _frames(spark)
-    got = {r.node: r.hops for r in hop_distances(edges, 1).collect()}
+    nodes, edges = _frames(spark)
+    got = {r.node: r.hops for r in hop_distances(nodes, edges, 1).collect()}
     assert got == {1: 0, 2: 1, 3: 2, 4: 3}
-    assert hop_distances(edges, 12345).count() == 0
+    assert hop_distances(nodes, edges, 12345).count() == 0
+    alone = nodes.union(spark.createDataFrame([(777,)], "node long"))
+    assert [tuple(r) for r in hop_distances(alone, edges, 777).collect()] == [(777, 0)]
+
+
+def test_ranks_that_do_not_settle_are_an_error(spark):
+    with pytest.raises(RuntimeError):
+        pagerank(*_frames(spark), max_iter=3)
 
 
 def test_pagerank_matches_linear_solve(spark):

@@ -108,3 +108,10 @@ def test_near_pairs_across_the_antimeridian_and_with_wide_radius(spark):
             if a[0] == b[0] and a[1] < b[1] and _hav(a[2], a[3], b[2], b[3]) <= radius
         }
         assert got == want
+
+
+def test_latest_rows_keep_a_null_key(spark):
+    from ridelake.operators.selection import latest_snapshot_rows
+
+    rows = spark.createDataFrame([(None, 1, "a"), (None, 2, "b"), ("1", 1, "c")], "cl string, snapshot_ts long, v string")
+    assert {r.v for r in latest_snapshot_rows(rows, ["cl"]).collect()} == {"b", "c"}
