@@ -12,9 +12,10 @@ Groups of copies never meet all in one place:
 * equal sets are collapsed into one representative first;
 * representatives that share a band are compared with a few centres of it, chosen anew in
   each band, and each is linked with the best centre that the full sets confirm;
-* only pairs that share a band but are still in different components remain.  They are
-  tried best estimate first, several more each round, until none is left, so every
-  candidate link is either confirmed, refuted, or between documents already connected.
+* only documents that share a band but are still in different components remain.  Those
+  that also share one of their rarest shingles are compared, again with centres first, then
+  with each other, so every possible link is either confirmed, refuted, or between
+  documents already connected.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.words import mix, runs, text_blocks, word_hashes
@@ -106,6 +107,13 @@ def sketch(text: str) -> Column:
     return F.arrow_udf(_sketches, SKETCH).asNondeterministic()(F.col(text))
 
 
+def _shingle_lists(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in columns:
+        sets = [s.view(np.int64) for block in text_blocks(texts) for s in shingle_sets(block)]
+        ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+        yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *sets])))
+
+
 def _likeness(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     for bands_a, bands_b, n_a, n_b in columns:
         a, b = (np.asarray(x.flatten()).astype(np.int64).view(np.uint16).reshape(-1, REGISTERS) for x in (bands_a, bands_b))
@@ -138,6 +146,49 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return checked.where("linked").select("a", "b")
 
 
+def _rare_shingles(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each set (rep, n_shingles), as many as a similar set can lack.
+
+    Order every set from rare to frequent shingles.  Two sets have at most as much in common
+    as either has ``left`` from their first common shingle on, so similar sets meet early in
+    both.  A copy changed too much to be linked starts with shingles of its own and meets
+    nobody.  Output: rep, n_shingles, item, left; shingles of a single set are left out.
+    """
+    shingles = F.arrow_udf(_shingle_lists, "array<bigint>").asNondeterministic()
+    items = cut_lineage(texts.join(sets.select("rep"), "rep").select("rep", F.explode(shingles("text")).alias("item")))
+    met = items.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    left = F.row_number().over(Window.partitionBy("rep").orderBy(F.desc("n"), "item"))
+    ranked = items.join(met, "item").select("rep", "item", left.alias("left"))
+    return cut_lineage(ranked.join(sets, "rep").where(f"100 * left >= {SIMILAR} * n_shingles"))
+
+
+# Sets with ``left`` shingles from the first common one on can still be similar.
+_REACHABLE = f"{100 + SIMILAR} * least(left_a, left_b) >= {SIMILAR} * (n_shingles_a + n_shingles_b)"
+
+
+def _between_components(rare: DataFrame, components: DataFrame, centres_only: bool) -> DataFrame:
+    """Pairs (a, b) that share a rare shingle but no component yet.
+
+    With ``centres_only``, b is the set of each shingle that has the fewest rarer ones,
+    which is the closest to what the others have in common.
+    """
+    placed = rare.join(components, "rep")
+    fields = ["rep", "component", "n_shingles", "left"]
+    centre = F.max(F.struct("left", "rep", "component", "n_shingles")).alias("centre")
+    crowds = placed.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high"), centre)
+    crowds = crowds.where("low != high")
+    a = placed.select("item", *(F.col(c).alias(f"{c}_a") for c in fields))
+    if centres_only:
+        b = crowds.select("item", *(F.col(f"centre.{c}").alias(f"{c}_b") for c in fields))
+        pairs = a.join(b, "item").where(f"component_a != component_b AND {_REACHABLE}")
+    else:
+        # The lowest component of a shingle, often nearly all of its sets, is never paired with itself.
+        a = a.join(crowds.select("item", "low"), "item").where("component_a != low")
+        b = placed.select("item", *(F.col(c).alias(f"{c}_b") for c in fields))
+        pairs = a.join(b, "item").where(f"component_a > component_b AND {_REACHABLE}")
+    return pairs.select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct()
+
+
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     """Components (rep, component) after joining those that a link (a, b) connects."""
     ends = [components.select(F.col("rep").alias(x), F.col("component").alias(y)) for x, y in (("a", "src"), ("b", "dst"))]
@@ -167,15 +218,15 @@ def similar_components(sketches: DataFrame, documents: DataFrame) -> DataFrame:
 
     placed = crowded.select("band", "key", "rep").join(components, "rep")
     mixed = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = cut_lineage(placed.join(mixed.select("band", "key"), ["band", "key"]))
-    a, b = (placed.select("band", "key", F.col("rep").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
-    open_pairs = a.join(b, ["band", "key"]).where("a < b and component_a != component_b").select("a", "b").distinct()
-    open_pairs = cut_lineage(_estimated(open_pairs, sketches))
-    best = open_pairs.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
-    components = _merged(components, _confirmed(best, texts))
+    mixed = placed.join(mixed.select("band", "key"), ["band", "key"]).select("rep").distinct()
+    rare = _rare_shingles(cut_lineage(mixed.join(sketches.select("rep", "n_shingles"), "rep")), texts)
+    for centres_only in (True, False):
+        pairs = cut_lineage(_estimated(_between_components(rare, components, centres_only), sketches))
+        best = pairs.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
+        components = _merged(components, _confirmed(best, texts))
 
     ends = [components.select(F.col("rep").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab"]
-    rest = open_pairs.join(ends[0], "a").join(ends[1], "b").where("component_a != component_b").select("a", "b")
+    rest = pairs.join(ends[0], "a").join(ends[1], "b").where("component_a != component_b").select("a", "b")
     return _merged(components, _confirmed(rest, texts))
 
 
