@@ -200,6 +200,7 @@ def limit_line_keys(spark: SparkSession, input_root: str, n: int | None = 50) ->
 # nulls are written as the conventional \N marker and empty texts as "".
 CSV_OPTIONS = {
     "header": "true",
+    "timeZone": "UTC",
     "escape": '"',
     "quote": '"',
     "nullValue": "\\N",
