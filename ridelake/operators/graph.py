@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.sinks.lake import cut_lineage
+from ridelake.sinks.lake import cut_lineage, release_unused
 
 
 def list_edges(lists: DataFrame, list_col: str, node: str = "cp") -> DataFrame:
@@ -32,8 +32,8 @@ def list_edges(lists: DataFrame, list_col: str, node: str = "cp") -> DataFrame:
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both orientations of each edge, as (u, v)."""
-    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    ways = [F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a, b in (("src", "dst"), ("dst", "src"))]
+    return edges.select(F.inline(F.array(*ways))).distinct()
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -59,11 +59,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         # Small star: connect u and its smaller neighbours to the smallest of them.
         lower = e.where(F.col("v") < F.col("u"))
         m2 = lower.groupBy("u").agg(F.min("v").alias("m"))
-        small = lower.join(m2, "u").select(F.col("v").alias("src"), F.col("m").alias("dst")).unionByName(
-            m2.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-        )
+        to_smallest = [F.struct(F.col(c).alias("src"), F.col("m").alias("dst")) for c in ("v", "u")]
+        small = lower.join(m2, "u").select(F.inline(F.array(*to_smallest)))
         e = cut_lineage(_undirected(small.where(F.col("src") != F.col("dst"))))
         before, now = now, _fingerprint(e)
+        release_unused(e.sparkSession)
     centre = e.groupBy("u").agg(F.min("v").alias("c"))
     out = nodes.select(F.col("node")).join(centre, nodes["node"] == centre["u"], "left")
     return out.select("node", F.least(F.coalesce("c", "node"), F.col("node")).alias("component"))

@@ -11,6 +11,7 @@ same table.
 from __future__ import annotations
 
 import datetime as dt
+import gc
 import hashlib
 import os
 from collections.abc import Iterable
@@ -77,6 +78,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Delete shuffle files and copies that no DataFrame needs any more.
+
+    Spark does so when the driver's memory is collected, which a loop of small jobs
+    rarely causes; until then every round's files stay on the executors' disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def write_dates(
     df: DataFrame,
     path: str,
