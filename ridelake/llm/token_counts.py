@@ -77,29 +77,37 @@ class PrefixCounter:
             known = self.pairs[key] = self.merged(symbols) == [t for t in key if t]
         return known
 
+    def last_start(self, symbols: str, low: int, last: list[str]) -> int:
+        """Where the last token of a finished word starts, given the last token of each shorter prefix."""
+        for start in range(low, len(symbols)):
+            token = symbols[start:] + END
+            if token in self.tokens and self.stays(last[start], token):
+                return start
+        raise ValueError(f"no token ends {symbols!r}")
+
     def at_prefixes(self, symbols: str, every: bool = True) -> list[int]:
         """Tokens of each prefix of one word of byte symbols, or only of the word."""
         tokens, pairs, longest = self.tokens, self.pairs, self.longest
         last, counts, out, size = [""], [0], [], len(symbols)
         for end in range(1, size + 1):
             low = end - longest.get(symbols[end - 3 if end > 3 else 0 : end], 2)
+            if low < 0:
+                low = 0
             # A prefix is a word of its own, and the start of a longer one.
-            for mark in ((END, "") if every or end == size else ("",)):
-                for start in range(low if low > 0 else 0, end):
-                    token = symbols[start:end] + mark
-                    if token in tokens:
-                        stays = pairs.get((last[start], token))
-                        if stays or stays is None and self.stays(last[start], token):
-                            break
-                else:
-                    raise ValueError(f"no token ends {symbols[:end]!r}")
-                if mark:
-                    out.append(counts[start] + 1)
-                    if end == size:
-                        return out
-                else:
-                    last.append(token)
-                    counts.append(counts[start] + 1)
+            if every or end == size:
+                out.append(counts[self.last_start(symbols[:end], low, last)] + 1)
+                if end == size:
+                    break
+            for start in range(low, end):
+                token = symbols[start:end]
+                if token in tokens:
+                    stays = pairs.get((last[start], token))
+                    if stays or stays is None and self.stays(last[start], token):
+                        break
+            else:
+                raise ValueError(f"no token continues {symbols[:end]!r}")
+            last.append(token)
+            counts.append(counts[start] + 1)
         return out
 
     def _pieces(self, chunk: str) -> list[str]:
@@ -117,7 +125,10 @@ class PrefixCounter:
         """Tokens of a stretch of text."""
         known = self.chunks.get(chunk)
         if known is None:
-            known = sum(1 if p in self.special else self.count_word(p) for p in self._pieces(chunk) if p)
+            if chunk.isascii() and chunk.isalpha():
+                known = self.count_word(chunk.lower())
+            else:
+                known = sum(1 if p in self.special else self.count_word(p) for p in self._pieces(chunk) if p)
             if len(self.chunks) >= REMEMBERED:
                 self.chunks.clear()
             if len(chunk) <= 64:
