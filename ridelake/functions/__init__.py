@@ -2,6 +2,7 @@
 
 from ridelake.functions.columns import (
     EARTH_RADIUS_M,
+    array_of_objects,
     capture_time,
     haversine_m,
     is_valid_capture_time,
@@ -22,6 +23,7 @@ from ridelake.functions.columns import (
 
 __all__ = [
     "EARTH_RADIUS_M",
+    "array_of_objects",
     "capture_time",
     "haversine_m",
     "is_valid_capture_time",

@@ -164,16 +164,28 @@ def json_kind(body: Column | str) -> Column:
     """Top-level JSON kind of a reply body.
 
     ``'array'``, ``'object'``, ``'null'`` (the literal), ``'scalar'`` (another
-    valid JSON value) or ``'invalid'`` (not JSON at all: HTML pages, cut-off
-    text).  A null body gives null.
+    valid JSON value) or ``'invalid'`` (HTML pages, cut-off text, a JSON value
+    followed by anything but white space).  A null body gives null.
+
+    Spark's JSON functions stop reading after the first value.  So the body is
+    read as the first of two array elements, whose second is the body's own
+    digest: it is found only if the body is exactly one value.
     """
     b = _col(body)
-    t = F.trim(b)
+    t = F.btrim(b, F.lit(" \t\r\n"))
+    pair = F.concat(F.lit("["), t, F.lit(',"'), F.md5(t), F.lit('"]'))
+    one_value = (t != "") & (F.json_array_length(pair) == 2) & F.get_json_object(pair, "$[1]").eqNullSafe(F.md5(t))
     return (
         F.when(b.isNull(), F.lit(None).cast("string"))
         .when(t == "null", "null")
-        .when(F.json_array_length(t).isNotNull(), "array")
-        .when(F.json_object_keys(t).isNotNull(), "object")
-        .when(F.try_parse_json(t).isNotNull(), "scalar")
-        .otherwise("invalid")
+        .when(~F.coalesce(one_value, F.lit(False)), "invalid")
+        .when(t.startswith("["), "array")
+        .when(t.startswith("{"), "object")
+        .otherwise("scalar")
     )
+
+
+def array_of_objects(body: Column | str) -> Column:
+    """Whether every element of a JSON array text is an object (an empty array has none that is not)."""
+    elements = F.from_json(_col(body), T.ArrayType(T.StringType()))
+    return F.coalesce(F.forall(elements, lambda e: F.coalesce(e.startswith("{"), F.lit(False))), F.lit(False))

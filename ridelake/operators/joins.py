@@ -17,5 +17,4 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     the bound is proven rather than estimated.  Above the bound the join is
     left to a shuffle join, where adaptive execution splits skewed keys.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

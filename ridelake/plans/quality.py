@@ -135,7 +135,7 @@ def positions_before_dimensions(spark: SparkSession, input_root: str) -> DataFra
 # ---------------------------------------------------------------------------
 # DuckDB statements.
 
-_KIND_SQL = """CASE WHEN body IS NULL THEN NULL WHEN trim(body) = 'null' THEN 'null'
+_KIND_SQL = """CASE WHEN body IS NULL THEN NULL WHEN trim(body, ' ' || chr(9) || chr(10) || chr(13)) = 'null' THEN 'null'
   WHEN json_valid(trim(body)) AND json_type(trim(body)) = 'ARRAY' THEN 'array'
   WHEN json_valid(trim(body)) AND json_type(trim(body)) = 'OBJECT' THEN 'object'
   WHEN json_valid(trim(body)) THEN 'scalar' ELSE 'invalid' END"""

@@ -61,7 +61,7 @@ def gold_latest_dims(spark: SparkSession, input_root: str) -> DataFrame:
     positions = gold_plan.spread_for_fan_out(build_silver_positions(tables.position_polls(spark, input_root)), ())
     stops = latest_stops(tables.stop_lists(spark, input_root))
     lines = latest_lines(tables.route_lines(spark, input_root))
-    return gold_plan.join_gold(positions, stops, lines, dimension_rows=2_000_000)
+    return gold_plan.join_gold(positions, stops, lines)
 
 
 def dedupe_gold_by_line_day(spark: SparkSession, input_root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ridelake.operators.selection import contains_ignoring_case, smallest_keys
 from ridelake.plans import gold as gold_plan
 from ridelake.plans import silver
 from ridelake.plans.silver import LINE_CODE_SQL, UTC_DATE_SQL, Lake
-from ridelake.sinks.bronze import LABEL_COL, land_snapshots, list_objects
+from ridelake.sinks.bronze import LABEL_COL, land_snapshots, list_objects, read_snapshots
 from ridelake.sinks.lake import checkpoint_dir, read_dates, write_dates
 from ridelake.sources import tables
 
@@ -41,11 +41,10 @@ def land_all(lake: Lake, datasets: list[str] | None = None) -> str:
 
 def land_bronze_snapshots(spark: SparkSession, input_root: str) -> DataFrame:
     """Land every snapshot once under a folder named by its fetch time; report what was landed."""
-    lake = Lake(spark, input_root)
-    land_all(lake)
+    root = land_all(Lake(spark, input_root))
     parts = [
-        _raw(spark, input_root, table)
-        .groupBy(snapshot_label("snapshot_ts").alias(LABEL_COL))
+        read_snapshots(spark, root, dataset, schemas.RAW_TABLES[table])
+        .groupBy(LABEL_COL)
         .agg(F.count(F.lit(1)).alias("records"), F.min("snapshot_ts").alias("first_ts"), F.max("snapshot_ts").alias("last_ts"))
         .select(F.lit(dataset).alias("dataset"), LABEL_COL, "records", "first_ts", "last_ts")
         for dataset, table in DATASETS
@@ -214,14 +213,24 @@ CSV_OPTIONS = {
 }
 
 
+def _change_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    changed = {f.name: F.regexp_replace(f.name, pattern, replacement) for f in df.schema.fields if f.dataType == T.StringType()}
+    return df.withColumns(changed) if changed else df
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with header CSV that round-trips every value."""
+    """Replace the table at ``path`` with header CSV that round-trips every value.
+
+    A text that reads like the null marker gets one more backslash in front.
+    """
+    df = _change_texts(df, r"^(\\+N)\z", r"\\$1")
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read header CSV written by ``write_csv`` with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
+    stored = spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
+    return _change_texts(stored, r"^\\(\\+N)\z", "$1")
 
 
 def gold_csv_export(spark: SparkSession, input_root: str) -> DataFrame:

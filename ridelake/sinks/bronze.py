@@ -2,9 +2,9 @@
 
 A snapshot lands under ``<root>/<dataset>/dt_ingestion=<label>/`` where the
 label is the UTC fetch time as ``yyyy-MM-dd_HH-mm-ss``.  Landing is
-write-once: labels already present are skipped, so a repeated run (or a
-retried task) never duplicates a snapshot, and a streaming reader of the
-folder never sees rewritten files.  Records keep null fields and
+write-once: records already present are skipped, so a repeated run never
+duplicates a snapshot, one that was cut off is completed, and a streaming
+reader of the folder never sees rewritten files.  Records keep null fields and
 microsecond timestamps so that reading them back gives the input rows.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions import snapshot_label
+from ridelake.sinks.lake import cut_lineage
 
 LABEL_COL = "dt_ingestion"
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -42,12 +43,33 @@ def landed_labels(spark: SparkSession, dataset_root: str) -> DataFrame:
     return files.select(F.col(LABEL_COL).cast("string").alias(LABEL_COL)).distinct()
 
 
+def _contents(snapshots: DataFrame) -> DataFrame:
+    """Number of records of each label, and an order-free sum over them."""
+    record = F.xxhash64(*snapshots.drop(LABEL_COL).columns).cast("decimal(20,0)")
+    return snapshots.groupBy(LABEL_COL).agg(F.count(F.lit(1)).alias("records"), F.sum(record).alias("content"))
+
+
 def land_snapshots(df: DataFrame, root: str, dataset: str, ts_col: str = "snapshot_ts") -> None:
-    """Append the snapshots of ``df`` whose label is not landed yet."""
+    """Append the records of ``df`` that are not landed yet.
+
+    Labels without a folder are written as they are.  For the others a count and
+    an order-free sum over the records tell whether the folder holds the same;
+    only where it does not are the records compared one by one.
+    """
     spark = df.sparkSession
     target = f"{root.rstrip('/')}/{dataset}"
     labelled = df.withColumn(LABEL_COL, snapshot_label(ts_col))
-    fresh = labelled.join(landed_labels(spark, target), LABEL_COL, "left_anti")
+    known = landed_labels(spark, target)
+    fresh = labelled.join(known, LABEL_COL, "left_anti")
+    if not known.isEmpty():
+        again = labelled.join(known, LABEL_COL, "left_semi")
+        landed = read_snapshots(spark, root, dataset, df.schema).select(labelled.columns)
+        landed = landed.join(again.select(LABEL_COL).distinct(), LABEL_COL, "left_semi").select(labelled.columns)
+        same = _contents(again).join(_contents(landed), [LABEL_COL, "records", "content"], "left_semi").select(LABEL_COL)
+        missing = again.join(same, LABEL_COL, "left_anti").select(labelled.columns).exceptAll(
+            landed.join(same, LABEL_COL, "left_anti").select(labelled.columns)
+        )
+        fresh = cut_lineage(fresh.select(labelled.columns).unionByName(missing))
     (
         fresh.write.mode("append")
         .partitionBy(LABEL_COL)

@@ -81,7 +81,7 @@ def test_bronze_landing_round_trip_and_write_once(spark, odd, scratch_dir):
 
 def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
     # Text values made up for the test: delimiters, quotes, newlines, padding, accents, empty and null.
-    texts = ['a,b', 'say "hi"', "line1\nline2", "  padded  ", "AÇÃO", "", None, "0412", "back\\slash"]
+    texts = ['a,b', 'say "hi"', "line1\nline2", "  padded  ", "AÇÃO", "", None, "0412", "back\\slash", "\\N", "\\\\N", "\\N\n"]
     rows = [(i, t, float(i) / 3, dt.datetime(2025, 3, 9, 23, 59, 59, 123456, tzinfo=dt.timezone.utc)) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "i bigint, t string, x double, ts timestamp")
     path = os.path.join(scratch_dir, "csv")
@@ -137,3 +137,32 @@ def test_daily_refresh_touches_only_its_day(spark, odd, fresh_lake):
     assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
     assert first.where(F.col("date") != F.lit(day)).count() == 0 and first.count() > 0
+
+
+def test_landing_completes_labels_landed_in_part(spark, scratch_dir):
+    # Made-up polls of one instant: the second and a repeat of the first land later.
+    ts = dt.datetime(2025, 3, 9, 13, 0, tzinfo=dt.timezone.utc)
+    rows = [(ts, "11", "10:00", [("70001", True, "2025-03-09T12:59:40Z", -23.5, -46.6)]), (ts, "12", "10:00", None)]
+    names = schemas.POSITION_POLLS.fieldNames()
+    every = spark.createDataFrame([*rows, rows[0]], schemas.POSITION_POLLS)
+    for part in (every.limit(1), every, every, every.where("cl = '12'")):
+        land_snapshots(part, scratch_dir, "posicao_by_linha")
+    back = read_snapshots(spark, scratch_dir, "posicao_by_linha", schemas.POSITION_POLLS).select(names)
+    assert back.count() == 3 and back.exceptAll(every).isEmpty()
+
+
+def test_gold_is_the_same_with_gathered_dimensions(spark, odd, fresh_lake):
+    lake = Lake(spark, odd)
+    days = gold.build_all(lake)
+    broadcast = gold.rebuild_gold(lake, days).checkpoint(eager=True)
+    gathered = gold.rebuild_gold(lake, days, dimension_rows=0)
+    assert gathered.count() == broadcast.count()
+    assert gathered.exceptAll(broadcast).isEmpty()
+
+
+def test_gold_files_grow_with_tasks_plus_dates(spark, scratch_dir):
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(20)]
+    rows = spark.range(4000).selectExpr("id", "date_add(date'2025-01-01', cast(id % 20 as int)) AS date").repartition(4)
+    tasks = gold.spread_for_fan_out(rows).select(F.spark_partition_id().alias("task"), "date")
+    assert tasks.distinct().count() <= len(days) + 2 * spark.sparkContext.defaultParallelism
+    assert tasks.groupBy("task").count().agg(F.max("count")).first()[0] < 4000 / 3

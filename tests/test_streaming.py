@@ -65,6 +65,25 @@ def test_stream_gold_heals_when_dimensions_land_late(spark, scratch_dir, fresh_l
     assert healed.exceptAll(expected).count() == 0 and expected.exceptAll(healed).count() == 0
 
 
+def test_stream_gold_follows_corrected_dimensions_after_compaction(spark, scratch_dir, fresh_lake):
+    from ridelake.streaming.maintenance import compact_dates
+
+    # Made-up positions and dimensions; the sign text is corrected later, with the same time and row count.
+    root = os.path.join(scratch_dir, "input")
+    ts = dt.datetime(2025, 3, 10, 0, 5, 23, tzinfo=UTC)
+    vehicle = [("70001", True, "2025-03-10T00:01:40Z", -23.5, -46.6)]
+    _write_raw(spark, root, "position_polls", [(ts + dt.timedelta(minutes=i), "11", "21:02", vehicle) for i in range(3)])
+    _write_raw(spark, root, "stop_lists", [(ts, "11", [(501, "FEIRA", "R UM", -23.51, -46.61)])])
+    for sign in ("TERM. NORT", "TERM. NORTE"):
+        _write_raw(spark, root, "route_lines", [(ts, 11, False, "0412", 1, 10, sign, None)])
+        streamed = stream_gold.stream_gold(spark, root)
+        expected = gold.gold_positions(spark, root)
+        assert streamed.count() == expected.count() == 3 and streamed.exceptAll(expected).isEmpty()
+        schema = T.StructType(list(schemas.GOLD.fields) + [T.StructField("batch_id", T.LongType())])
+        lake = Lake(spark, root)
+        compact_dates(lake, stream_gold._paths(lake)["gold"], schema, [dt.date(2025, 3, 10)])
+
+
 def test_many_small_batches_equal_batch_results(spark, odd, fresh_lake):
     from ridelake.plans import silver as silver_plan
 
