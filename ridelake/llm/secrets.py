@@ -2,8 +2,8 @@
 
 Two character models, of the steps from one character to the next, are trained on labelled
 strings: random ones (digests of texts in base 64, and secrets of known form) and ordinary
-ones (the corpus's own words).  A long string of letters and digits is a secret when the
-random model explains it much better than the ordinary one.
+ones (the corpus's own words, names and paths as they stand, without secrets of known form).
+A long string is a secret when the random model explains it much better than the ordinary one.
 
 Everything runs as column expressions; the only data that leaves the executors is the table
 of character steps, whose size is that of the alphabet squared.
@@ -23,7 +23,14 @@ SHORTEST_VALUE = 6
 # Strings that may be secrets of unknown form; they must hold a letter and a digit.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 
-ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789+/_-"
+GROUPS = ("abcdefghijklmnopqrstuvwxyz", "0123456789", "+/_-")
+ALPHABET = "".join(GROUPS)
+# How ordinary names go on after a letter, a digit and a sign: with a letter, a digit or a sign.
+# Half of the model, because a corpus of prose shows few names and paths.
+HABITS = ((0.86, 0.07, 0.07), (0.2, 0.6, 0.2), (0.5, 0.1, 0.4))
+HABIT_SHARE = 0.5
+# Share of a model that takes all characters of a group as equally likely, whatever the size of the corpus.
+UNSEEN_SHARE = 0.1
 # Documents that the character models learn from, about.
 SAMPLE_ROWS = 20_000
 # Natural logarithm of how much likelier a secret must be under the random model.
@@ -55,6 +62,26 @@ def _steps(strings: DataFrame) -> DataFrame:
     return strings.where(F.length("value") > 1).select("random", F.explode(pairs).alias("step")).groupBy("random", "step").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _chances(counts: dict[str, int], habits: tuple | None = None) -> dict[str, float]:
+    """Chance of each step: that of the next character's group, times that of the character within it.
+
+    Shares, not fixed counts, are kept for steps never seen, so a larger corpus does not make them less likely.
+    """
+    chances = {}
+    for i, group in enumerate(GROUPS):
+        seen = [sum(counts.get(a + b, 0) for a in group for b in other) for other in GROUPS]
+        for j, other in enumerate(GROUPS):
+            usual = habits[i][j] if habits else len(other) / len(ALPHABET)
+            kept = (HABIT_SHARE if habits else UNSEEN_SHARE) if sum(seen) else 1.0
+            to_group = kept * usual + (1 - kept) * seen[j] / max(1, sum(seen))
+            for a in group:
+                total = sum(counts.get(a + b, 0) for b in other)
+                even = UNSEEN_SHARE if total else 1.0
+                for b in other:
+                    chances[a + b] = to_group * (even / len(other) + (1 - even) * counts.get(a + b, 0) / max(1, total))
+    return chances
+
+
 def character_evidence(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each step between two characters of ``ALPHABET``.
 
@@ -63,20 +90,18 @@ def character_evidence(docs: DataFrame, text: str = "text", sample_rows: int = S
     every = F.lit(max(1, docs.count() // sample_rows))
     sample = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).where(F.pmod(F.xxhash64("text"), every) == 0)
     known = F.flatten(F.array(*(F.regexp_extract_all("text", F.lit(p), F.lit(int(kind == "assign"))) for kind, p in PATTERNS.items())))
-    digests = F.array(*(F.base64(F.unhex(F.sha2(F.concat(F.lit(salt), "text"), 256))) for salt in "ab"))
+    digests = [F.base64(F.unhex(F.sha2(F.concat(F.lit(salt), "text"), 256))) for salt in "ab"]
+    digests = F.array(digests[0], F.translate(digests[1], "+/", "-_"))
     random = sample.select(F.explode(F.concat(known, digests)).alias("value"), F.lit(True).alias("random"))
-    ordinary = sample.select(F.explode(F.split("text", r"[^A-Za-z]+")).alias("value"), F.lit(False).alias("random"))
-    counts = {(r.random, r.step): r.n for r in _steps(random.unionByName(ordinary)).where(F.col("step").rlike(r"^[a-z0-9+/_-]{2}$")).collect()}
-    ratios = []
-    chance = {}
-    for kind in (True, False):
-        for a in ALPHABET:
-            total = sum(counts.get((kind, a + b), 0) for b in ALPHABET)
-            for b in ALPHABET:
-                chance[kind, a + b] = (counts.get((kind, a + b), 0) + 0.5) / (total + 0.5 * len(ALPHABET))
-    for a in ALPHABET:
-        ratios += [math.log(chance[True, a + b] / chance[False, a + b]) for b in ALPHABET]
-    return ratios
+    rest = F.col("text")
+    for pattern in PATTERNS.values():
+        rest = F.regexp_replace(rest, pattern, " ")
+    ordinary = sample.select(F.explode(F.split(rest, r"[^A-Za-z0-9+/_-]+")).alias("value"), F.lit(False).alias("random"))
+    counts: dict[bool, dict[str, int]] = {True: {}, False: {}}
+    for r in _steps(random.unionByName(ordinary)).where(F.col("step").rlike(r"^[a-z0-9+/_-]{2}$")).collect():
+        counts[r.random][r.step] = r.n
+    chance, usual = _chances(counts[True]), _chances(counts[False], HABITS)
+    return [math.log(chance[a + b] / usual[a + b]) for a in ALPHABET for b in ALPHABET]
 
 
 def _evidence(value: Column, ratios: list[float]) -> Column:

@@ -51,6 +51,13 @@ def test_random_strings_are_told_from_long_words(spark, ratios):
     assert all(e == "" for _, e in got[200:])
 
 
+def test_paths_and_mixed_names_are_clean(spark, data_dir):
+    names = ["com/en/v2/docs/api", "org/wiki/Apollo11", "iso8859part1utf8", "user_profile_id_42", "static/js/main/chunk2", "wp-content/uploads/2024/05/photo1"]
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    for n in (200, 10_000):
+        assert spans(spark, sc.character_evidence(docs.limit(n)), names) == [("", "")] * len(names)
+
+
 def test_report_over_a_corpus(spark, odd):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()}
     rows = sc.secret_report(spark, odd).collect()
