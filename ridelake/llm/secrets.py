@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{16,}+", "hex": r"[0-9a-f]{24,}+"}
 SHORTEST_VALUE = 6
-# Strings that may be secrets of unknown form; they must hold a letter and a digit.
+# Strings that may be secrets of unknown form; they must hold a letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 
 GROUPS = ("abcdefghijklmnopqrstuvwxyz", "0123456789", "+/_-")
@@ -34,7 +34,8 @@ UNSEEN_SHARE = 0.1
 # Documents that the character models learn from, about.
 SAMPLE_ROWS = 20_000
 # Natural logarithm of how much likelier a secret must be under the random model.
-EVIDENCE = 12.0
+# Long words of held-out documents stay below 0; nine in ten random strings of 16 small letters are above.
+EVIDENCE = 9.0
 
 
 def _places(text: Column, pattern: str, found: Column, rank: int, kind: str) -> Column:
@@ -128,7 +129,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text") -> Da
     docs = docs.withColumn("secrets", F.struct(F.array_sort(F.concat(*(placed[k] for k in PATTERNS))).alias("known"), placed["random"].alias("random")))
     known = F.col("secrets.known")
     looks_random = lambda s: (
-        s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
+        s["value"].rlike("[A-Za-z]")
         & ~F.exists(known, lambda k: (k["first"] < s["last"]) & (k["last"] > s["first"]))
         & (_evidence(s["value"], ratios) >= EVIDENCE)
     )

@@ -51,6 +51,18 @@ def test_random_strings_are_told_from_long_words(spark, ratios):
     assert all(e == "" for _, e in got[200:])
 
 
+def test_random_letters_are_told_from_held_out_words(spark, data_dir):
+    # Keys made up for this test.
+    rng = random.Random(10)
+    keys = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(16)) for _ in range(500)]
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").select("text")
+    held_out = docs.where("pmod(xxhash64(text), 2) = 1").collect()
+    words = sorted({w for r in held_out for w in re.findall(r"(?<![\w+/-])[A-Za-z]{16,}(?![\w+/-])", r.text or "")})
+    got = spans(spark, sc.character_evidence(docs.where("pmod(xxhash64(text), 2) = 0")), keys + words)
+    assert sum(e == "random:0:16" for _, e in got[:500]) >= 430
+    assert len(words) > 100 and all(e == "" for _, e in got[500:])
+
+
 def test_paths_and_mixed_names_are_clean(spark, data_dir):
     names = ["com/en/v2/docs/api", "org/wiki/Apollo11", "iso8859part1utf8", "user_profile_id_42", "static/js/main/chunk2", "wp-content/uploads/2024/05/photo1"]
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
