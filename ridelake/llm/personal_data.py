@@ -7,13 +7,12 @@ the whole corpus; relative to the information in the entity itself, 1 means that
 names it outright.  Words above ``DISCLOSED`` are replaced by the kind of what they reveal
 wherever they occur.
 
-A word must stand beside the entity in several different surroundings, so copies of one
-text prove nothing.
+A word must stand beside the entity in several different texts.  Equal and similar texts
+count as one, so copies prove nothing, but a signature under many letters does.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -22,6 +21,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.near_duplicates import near_duplicates
+from ridelake.operators.joins import broadcast_if_bounded
 from ridelake.sinks.lake import cut_lineage
 
 # Patterns match from the leftmost place on; each starts at the edge of a run, which keeps long runs linear.
@@ -38,9 +39,9 @@ NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 DIGIT = regex.compile("[0-9]")
 
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}'’-]+")
-# Words on either side of an entity that may reveal it, and the nearest ones that make up its surroundings.
-BESIDE, SURROUNDINGS = 8, 2
-# Different surroundings in which a word must accompany an entity.
+# Words on either side of an entity that may reveal it.
+BESIDE = 8
+# Different texts in which a word must accompany an entity.
 SUPPORT = 3
 # Share of an entity's information from which a word discloses it.
 DISCLOSED = 0.85
@@ -79,32 +80,36 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     return [(first, last, kind) for first, _, last, kind in sorted(found)]
 
 
-def companions(text: str) -> Iterator[tuple[str, str, int, set[str]]]:
-    """For each entity in a text: its kind and value, a checksum of its surroundings, and the words beside it."""
+def companions(text: str) -> dict[tuple[str, str], set[str]]:
+    """The words beside each entity (kind, value) of a text, wherever it occurs there."""
+    found: dict[tuple[str, str], set[str]] = {}
     spans = entities(text)
-    if not spans:
-        return
     # Far enough to hold the words beside, however long the text.
     reach = 40 * BESIDE
     for first, last, kind in spans:
         low = max(0, first - reach)
         before = [m for m in WORD.finditer(text, low, first) if m.start() > low or low == 0][-BESIDE:]
         after = [m for m in WORD.finditer(text, last, last + reach) if m.end() < last + reach][:BESIDE]
-        words = [m[0].lower() for m in [*before, *after] if not any(a < m.end() and m.start() < b for a, b, _ in spans)]
-        near = " ".join([m[0] for m in before[-SURROUNDINGS:]] + [m[0] for m in after[:SURROUNDINGS]]).lower()
-        yield kind, text[first:last].lower(), int.from_bytes(hashlib.blake2b(near.encode(), digest_size=8).digest(), "big", signed=True), set(words)
+        words = {m[0].lower() for m in [*before, *after] if not any(a < m.end() and m.start() < b for a, b, _ in spans)}
+        found.setdefault((kind, text[first:last].lower()), set()).update(words)
+    return found
 
 
 def _companions(docs: DataFrame) -> DataFrame:
+    """Entities of texts (text, key) with the words beside them, one row per text and entity."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [row for text in batch.column(0) for row in companions(text.as_py() or "")]
+            found = [
+                (kind, entity, key.as_py(), sorted(words))
+                for text, key in zip(batch.column(0), batch.column(1), strict=True)
+                for (kind, entity), words in companions(text.as_py() or "").items()
+            ]
             columns = list(zip(*found, strict=True)) or [[], [], [], []]
-            columns[3] = [sorted(words) for words in columns[3]]
             types = [pa.string(), pa.string(), pa.int64(), pa.list_(pa.string())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["kind", "entity", "near", "words"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["kind", "entity", "key", "words"])
 
-    return docs.mapInArrow(rows, "kind string, entity string, near bigint, words array<string>")
+    return docs.mapInArrow(rows, "kind string, entity string, key bigint, words array<string>")
 
 
 def _document_counts(docs: DataFrame) -> DataFrame:
@@ -131,18 +136,28 @@ def disclosing_words(docs: DataFrame, text: str = "text") -> DataFrame:
     ``disclosed`` is the mutual information of word and entity over the information in the
     entity: 1 when the word occurs nowhere else.
     """
-    docs = docs.select(text)
+    docs = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("key"))
     beside = cut_lineage(_companions(docs))
     places = beside.groupBy("kind", "entity").agg(F.count(F.lit(1)).alias("places"))
-    pairs = beside.select("kind", "entity", "near", F.explode("words").alias("word"))
-    pairs = pairs.groupBy("kind", "entity", "word", "near").agg(F.count(F.lit(1)).alias("n"))
-    pairs = pairs.groupBy("kind", "entity", "word").agg(F.count(F.lit(1)).alias("surroundings"), F.sum("n").alias("together"))
-    pairs = cut_lineage(pairs.where(F.col("surroundings") >= SUPPORT).join(places, ["kind", "entity"]))
+    pair = ["kind", "entity", "word"]
+    by_text = beside.select("kind", "entity", "key", F.explode("words").alias("word")).groupBy(*pair, "key").agg(F.count(F.lit(1)).alias("n"))
+    pairs = by_text.groupBy(*pair).agg(F.count(F.lit(1)).alias("different"), F.sum("n").alias("together"))
+    pairs = cut_lineage(pairs.where(F.col("different") >= SUPPORT).join(places, ["kind", "entity"]))
+    nothing = pairs.select("word", "kind", F.lit(0.0).alias("disclosed")).limit(0)
     if pairs.isEmpty():
-        return pairs.select("word", "kind", F.lit(0.0).alias("disclosed"))
+        return nothing
     total = F.lit(float(docs.count()))
-    told = F.log(total * F.col("together") / (F.greatest("texts", "together") * F.col("places"))) / F.log(F.greatest(total, F.col("places") + 1) / F.col("places"))
-    known = pairs.join(_document_counts(docs), "word").withColumn("disclosed", told).where(F.col("disclosed") >= DISCLOSED)
+    told = F.log(total * F.col("together") / (F.col("texts") * F.col("places"))) / F.log(F.greatest(total, F.col("places") + 1) / F.col("places"))
+    known = pairs.join(_document_counts(docs.select("text")), "word").withColumn("disclosed", told).where(F.col("disclosed") >= DISCLOSED)
+    known = cut_lineage(known.select(*pair, "disclosed"))
+    if known.isEmpty():
+        return nothing
+    # Similar texts are looked for only among those that the remaining words rest on.
+    proof = cut_lineage(by_text.join(broadcast_if_bounded(known), pair).select(*pair, "disclosed", "key"))
+    texts = docs.join(broadcast_if_bounded(proof.select("key").distinct()), "key").groupBy("key").agg(F.first("text").alias("text"))
+    groups = near_duplicates(cut_lineage(texts), "key").select("key", "component_id")
+    known = proof.join(groups, "key").groupBy(*pair, "disclosed", "component_id").agg(F.count(F.lit(1)).alias("n"))
+    known = known.groupBy(*pair, "disclosed").agg(F.count(F.lit(1)).alias("different")).where(F.col("different") >= SUPPORT)
     return known.groupBy("word").agg(F.max_by("kind", F.struct("disclosed", "kind")).alias("kind"), F.max("disclosed").alias("disclosed"))
 
 

@@ -59,6 +59,18 @@ def test_words_beside_one_address_disclose_it(spark):
     assert all(r.clean == t for r, t in zip(rows[:400], texts, strict=False))
 
 
+def test_a_fixed_signature_in_different_texts_discloses_the_name(spark):
+    # Names, addresses and texts made up for this test.
+    rng = random.Random(3)
+    words = lambda n: " ".join(f"w{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}" for _ in range(n))
+    texts = [f"{words(40)} contact for details" for _ in range(300)]
+    texts += [f"{words(40)} Contact Janette Doevery janette@example.org for details" for _ in range(8)]
+    notice = words(60).split()
+    texts += [" ".join([*notice[:i], "changed", *notice[i + 1 :], "Contact Copycat copy@example.org for details"]) for i in range(0, 60, 6)]
+    found = pd.disclosing_words(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert sorted((r.word, r.kind) for r in found) == [("doevery", "email"), ("janette", "email")]
+
+
 def test_report_over_a_corpus(spark, odd):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()}
     rows = pd.personal_data_report(spark, odd).collect()
