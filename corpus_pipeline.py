@@ -2,6 +2,8 @@
 
 Stages take the documents so far and the folder of the input tables.  All but the last
 return the columns of ``documents``; the last adds how often each document enters the mix.
+
+Every row is judged by itself, also where ids are missing or repeat.
 """
 
 from __future__ import annotations
@@ -9,15 +11,30 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.llm import decontamination, exact_duplicates, mixing, near_duplicates, toxicity
 from ridelake.operators.joins import broadcast_if_bounded
-from ridelake.sinks.lake import lake_base
+from ridelake.sinks.lake import cut_lineage, lake_base
+
+
+def _by_row(docs: DataFrame, missing_first: bool = False) -> DataFrame:
+    """Add ``row``, a number of each row's own, in the order of ``doc_id``.
+
+    It is the id itself where all ids are there and differ.  Otherwise rows are sorted by id,
+    those without one at the end or first, and stored with their numbers.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn("row", F.col("doc_id"))
+    order = F.asc_nulls_first("doc_id") if missing_first else F.asc_nulls_last("doc_id")
+    # The second key spreads rows of one id over several tasks.
+    placed = docs.withColumn("at", F.monotonically_increasing_id()).orderBy(order, "at").drop("at")
+    return cut_lineage(placed.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not among ``dropped``; only the ids travel while they are few."""
-    return docs.join(broadcast_if_bounded(dropped.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose row is not among ``dropped``; only the numbers travel while they are few."""
+    return docs.join(broadcast_if_bounded(dropped.select("row")), "row", "left_anti").drop("row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,13 +45,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _without(docs, exact_duplicates.exact_duplicates(docs).where("doc_id != keep_id"))
+    """Keep one document of each text: the one with the largest id, one without an id only if none has any."""
+    rows = _by_row(docs, missing_first=True)
+    return _without(rows, exact_duplicates.exact_duplicates(rows, id_column="row").where("row != keep_id")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of similar ones."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("doc_id != component_id"))
+    """Keep one document of each group of similar ones: the one with the smallest id, one without an id only if none has any."""
+    rows = _by_row(docs)
+    return _without(rows, near_duplicates.near_duplicates(rows, id_column="row").where("row != component_id")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,8 +64,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that enter the mix, with their number of ``copies`` in it."""
-    taken = mixing.mixed(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(broadcast_if_bounded(taken), "doc_id").select(*docs.columns, "copies")
+    rows = _by_row(docs)
+    taken = mixing.mixed(rows, id_column="row").where("copies > 0").select("row", "copies")
+    return rows.join(broadcast_if_bounded(taken), "row").select(*docs.columns, "copies")
 
 
 STAGES = [
