@@ -7,8 +7,9 @@ the sort comes last and sees only what is still open:
 * Each stretch of 200 bytes is led by one of its 40-byte pieces, the one with the smallest
   hash.  Stretches with the same leader at neighbouring starts form a block.  Equal stretches
   have equal leaders, at the same distance from their start, wherever they are.
-* A leader found once leads nothing that repeats.  A block found more than once, leader and
-  all, repeats as a whole.
+* A leader found once leads nothing that repeats, nor does one that never has the same
+  ``SIDE`` bytes before or behind it: a passage takes in one or the other.  A block found more
+  than once, leader and all, repeats as a whole.
 * Only where blocks with the same leader differ are their suffixes sorted: a merge sort whose
   comparisons find the common extension of two suffixes by binary search over prefix hashes,
   so each takes the logarithm of the passage length.  Neighbours that agree on a whole
@@ -30,6 +31,7 @@ from ridelake.sinks.lake import cut_lineage
 
 PASSAGE = 200
 LEADER = 40
+SIDE = (PASSAGE - LEADER) // 2
 # Bytes of blocks whose suffixes are sorted in one go; those of one leader always are.
 SORTED_AT_ONCE = 1 << 21
 # Blocks of one leader that are sorted in one task; more are told apart by whole-passage hashes.
@@ -113,10 +115,14 @@ def merge_sort(text: PrefixHashes, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def leading_blocks(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Blocks of stretches with a common leader: leader hash, block hash, start, leader's start, end."""
+    """Blocks of stretches with a common leader: hashes of leader, block and sides, start, leader's start, end.
+
+    The upper half of the sides tells which bytes precede the leader, the lower half which follow;
+    0 where the document has too few.
+    """
     text, n = PrefixHashes(data), len(data)
     if n < PASSAGE:
-        return tuple(np.empty(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
+        return tuple(np.empty(0, t) for t in (np.uint64, np.uint64, np.uint64, np.int64, np.int64, np.int64))
     every = text.every(LEADER)
     # The upper half tells hashes apart, the lower one where they are: the first of equals leads.
     least = (every & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(every), dtype=np.uint64)
@@ -133,10 +139,14 @@ def leading_blocks(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]
     begin = starts[new]
     end = starts[np.append(new[1:], True)[: len(starts)]] + PASSAGE if len(starts) else starts
     at = leader[begin]
-    return every[at], mix(text.of(begin, end - begin) + (end - begin).astype(np.uint64)), begin, at, end
+    block = mix(text.of(begin, end - begin) + (end - begin).astype(np.uint64))
+    owner = np.searchsorted(ends, begin, side="right")
+    before, behind = at - SIDE >= ends[owner - 1], at + LEADER + SIDE <= ends[owner]
+    sides = [mix(text.of(np.where(known, first, 0), SIDE + LEADER)) >> np.uint64(32) for known, first in ((before, at - SIDE), (behind, at))]
+    return every[at], block, (sides[0] * before << np.uint64(32)) | sides[1] * behind, begin, at, end
 
 
-BLOCK = "leader:bigint,block:bigint,start:int,lead:int,size:int,span:int,times:int"
+BLOCK = "leader:bigint,block:bigint,sides:bigint,start:int,lead:int,size:int,span:int,times:int"
 _BLOCK = pa.struct([(f.split(":")[0], pa.int64() if "bigint" in f else pa.int32()) for f in BLOCK.split(",")])
 
 
@@ -145,7 +155,7 @@ def _blocks_of_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parts = []
         for some in text_blocks(texts):
             data, ends = text_bytes(some)
-            leader, block, begin, at, end = leading_blocks(data, ends)
+            leader, block, sides, begin, at, end = leading_blocks(data, ends)
             owner = np.searchsorted(ends, begin, side="right") - 1
             # In text that repeats itself at once, equal blocks follow each other; they become one.
             new = np.ones(len(begin), bool)
@@ -153,7 +163,7 @@ def _blocks_of_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             first = np.flatnonzero(new)
             last = np.append(first[1:], len(begin))
             fields = [
-                leader[first].view(np.int64), block[first].view(np.int64), begin[first] - ends[owner[first]], (at - begin)[first],
+                *(x[first].view(np.int64) for x in (leader, block, sides)), begin[first] - ends[owner[first]], (at - begin)[first],
                 (end - begin)[first], end[last - 1] - begin[first] if len(first) else first, last - first,
             ]
             listed = pa.StructArray.from_arrays([pa.array(x).cast(f.type) for x, f in zip(fields, _BLOCK, strict=True)], fields=list(_BLOCK))
@@ -291,41 +301,44 @@ def _remove(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(spans, _SPANS), pa.array(kept, pa.binary())], ["n_bytes", "spans", "kept"])
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Give rows (id, text) a number of their own: the id, or a stored running number where ids repeat or are missing."""
-    if docs.groupBy("id").count().where("id IS NULL OR count > 1").isEmpty():
-        return docs.withColumn("row", F.col("id").cast("bigint"))
-    return cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()))
-
-
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans of bytes (row, start, end) of texts (row, text) whose every passage occurs elsewhere too; they may overlap."""
     blocks = docs.select("row", F.inline(F.arrow_udf(_blocks_of_texts, f"array<struct<{BLOCK}>>").asNondeterministic()("text")))
-    # All blocks of a leader meet in one task, where they are only counted.
+    # All blocks of a leader meet in one task, where they are only counted; of equal ones the first stands for all.
     same, led = Window.partitionBy("leader", "block"), Window.partitionBy("leader")
     counted = (
         blocks.repartition("leader")
-        .withColumn("number", F.row_number().over(same.orderBy("row", "start")))
+        .withColumn("stands", F.row_number().over(same.orderBy("row", "start")) == 1)
         .withColumn("copies", F.sum("times").over(same))
         .withColumn("fewest", F.min("copies").over(led))
         .withColumn("total", F.sum("times").over(led))
-        .withColumn("different", F.sum((F.col("number") == 1).cast("int")).over(led))
+        .where("total > 1")
+        .withColumn("before", F.shiftrightunsigned("sides", 32))
+        .withColumn("behind", F.col("sides").bitwiseAND(0xFFFFFFFF))
     )
-    counted = cut_lineage(counted.where("total > 1").drop("block", "times", "total"))
+    open_ = F.lit(False)
+    for side in ("before", "behind"):
+        alike = F.sum(F.col("stands").cast("int")).over(Window.partitionBy("leader", side))
+        counted = counted.withColumn(f"alike_{side}", alike)
+        open_ |= (F.col(side) != 0) & (F.col(f"alike_{side}") > 1)
+    counted = counted.withColumn("open", open_ & F.col("stands") & (F.col("fewest") == 1)).where("copies > 1 OR open")
+    counted = counted.withColumn("different", F.sum(F.col("open").cast("int")).over(led))
+    counted = cut_lineage(counted.select("row", "leader", "start", "lead", "size", "span", "copies", "open", "different"))
     whole = counted.where("copies > 1").select("row", F.col("start").cast("bigint").alias("start"), (F.col("start") + F.col("span")).cast("bigint").alias("end"))
 
-    # Of equal blocks one stands for all; it is there to be compared with, its own passages are settled.
-    open_ = counted.where("fewest = 1 AND number = 1").withColumn("alone", F.col("copies") == 1)
-    listed = open_.groupBy("row").agg(F.collect_list(F.struct("leader", "start", "lead", "alone", "size", "different")).alias("blocks"))
+    # Blocks that repeat are there to be compared with; their own passages are settled.
+    block = F.struct("leader", "start", "lead", (F.col("copies") == 1).alias("alone"), "size", "different")
+    listed = counted.where("open").groupBy("row").agg(F.collect_list(block).alias("blocks"))
     cut = F.arrow_udf(_cut_pieces, f"array<struct<{PIECE}>>").asNondeterministic()
-    small = F.filter("blocks", lambda b: b.different <= CROWD)
-    crowded = F.filter("blocks", lambda b: b.different > CROWD)
     texts = docs.join(listed, "row")
-    sorted_ = texts.select("row", F.inline(cut("text", small))).repartition("leader").sortWithinPartitions("leader").mapInArrow(_sort_batches, "row bigint, start bigint, end bigint")
-    found = whole.unionByName(sorted_)
-    if not open_.where(F.col("different") > CROWD).isEmpty():
-        found = found.unionByName(_by_hash(texts.select("row", F.inline(cut("text", crowded)))))
-    return found
+
+    def pieces(crowded: bool) -> DataFrame:
+        return texts.select("row", F.inline(cut("text", F.filter("blocks", lambda b: (b.different > CROWD) == crowded))))
+
+    found = whole.unionByName(
+        pieces(False).repartition("leader").sortWithinPartitions("leader").mapInArrow(_sort_batches, "row bigint, start bigint, end bigint")
+    )
+    return found if counted.where(F.col("different") > CROWD).isEmpty() else found.unionByName(_by_hash(pieces(True)))
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -338,10 +351,16 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     text has no bytes; rows with repeated or missing ids count as documents of their own;
     other columns are ignored.
     """
-    docs = _numbered(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")))
-    spans = repeated_spans(docs).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    docs = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    unique = docs.groupBy("id").count().where("id IS NULL OR count > 1").isEmpty()
+    rows = docs.withColumn("row", F.col("id").cast("bigint")) if unique else cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()))
+    # Both joins with the texts read these very columns and rows, so Spark moves the texts once.
+    texts = rows.where("row IS NOT NULL").select("row", "text")
+    spans = repeated_spans(texts).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     removal = F.arrow_udf(_remove, REMOVAL).asNondeterministic()("text", "spans")
-    return docs.join(spans, "row", "left").select(F.col("id").alias(id_column), removal.alias("removal")).select(id_column, "removal.*")
+    found = texts.join(spans, "row", "left").select("row", removal.alias("removal"))
+    found = found.withColumn("id", F.col("row")) if unique else found.join(rows.select("row", "id"), "row")
+    return found.select(F.col("id").alias(id_column), "removal.*")
 
 
 def repeated_passage_report(spark: SparkSession, root: str) -> DataFrame:
