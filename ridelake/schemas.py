@@ -79,6 +79,18 @@ FEED_REPLIES = T.StructType(
     ]
 )
 
+POLL_REPLIES = T.StructType(
+    [
+        T.StructField("reply_id", T.LongType()),
+        T.StructField("polled_at", T.TimestampType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("request_key", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("elapsed_ms", T.IntegerType()),
+    ]
+)
+
 CORRIDORS = T.StructType([T.StructField("cc", T.LongType()), T.StructField("nc", T.StringType())])
 
 CORRIDOR_STOPS = T.StructType(
@@ -94,6 +106,7 @@ RAW_TABLES = {
     "stop_lists": STOP_LISTS,
     "position_polls": POSITION_POLLS,
     "feed_replies": FEED_REPLIES,
+    "poll_replies": POLL_REPLIES,
     "corridors": CORRIDORS,
     "corridor_stops": CORRIDOR_STOPS,
 }

@@ -6,10 +6,18 @@ write-once: records already present are skipped, so a repeated run never
 duplicates a snapshot, one that was cut off is completed, and a streaming
 reader of the folder never sees rewritten files.  Records keep null fields and
 microsecond timestamps so that reading them back gives the input rows.
+
+A ledger beside the root notes what each run landed: number of records and an
+order-free sum over them, per label.  So a run looks only at the folder names of the
+days it brings, never at what other days hold, and at the records of a folder only
+where the ledger does not vouch for them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +27,8 @@ from ridelake.functions import snapshot_label
 from ridelake.sinks.lake import cut_lineage
 
 LABEL_COL = "dt_ingestion"
+# For more days than these, one listing of the whole dataset is cheaper.
+FEW_DAYS = 7
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -35,43 +45,45 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     return files.drop("content", "modificationTime")
 
 
-def landed_labels(spark: SparkSession, dataset_root: str) -> DataFrame:
-    """Distinct snapshot labels already landed under one dataset folder."""
-    files = list_objects(spark, dataset_root)
-    if LABEL_COL not in files.columns:
-        return spark.createDataFrame([], f"{LABEL_COL} string")
-    return files.select(F.col(LABEL_COL).cast("string").alias(LABEL_COL)).distinct()
+def landed_labels(spark: SparkSession, dataset_root: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Distinct snapshot labels already landed under one dataset folder; for a few ``days`` only their folders are listed."""
+    few = days is not None and len(days) <= FEW_DAYS
+    labels = spark.createDataFrame([], f"{LABEL_COL} string")
+    for root in [f"{dataset_root}/{LABEL_COL}={day.isoformat()}_*/*" for day in days] if few else [f"{dataset_root}/{LABEL_COL}=*/*"]:
+        files = list_objects(spark, root)
+        labels = labels.unionByName(files.select(F.regexp_extract("path", rf"/{LABEL_COL}=([^/]+)/[^/]+$", 1).alias(LABEL_COL)))
+    return labels.where(F.col(LABEL_COL) != "").distinct()
 
 
-def _contents(snapshots: DataFrame) -> DataFrame:
-    """Number of records of each label, and an order-free sum over them."""
-    record = F.xxhash64(*snapshots.drop(LABEL_COL).columns).cast("decimal(20,0)")
-    return snapshots.groupBy(LABEL_COL).agg(F.count(F.lit(1)).alias("records"), F.sum(record).alias("content"))
+LEDGER = "dt_ingestion string, records bigint, content decimal(38,0), first_ts timestamp, last_ts timestamp, date date"
 
 
-def land_snapshots(df: DataFrame, root: str, dataset: str, ts_col: str = "snapshot_ts") -> None:
-    """Append the records of ``df`` that are not landed yet.
+def read_ledger(spark: SparkSession, root: str, dataset: str, days: Iterable[dt.date] | None = None) -> DataFrame:
+    """What is known to be landed: records, content, first_ts and last_ts of each label, of all days or the given ones."""
+    try:
+        entries = spark.read.schema(LEDGER).parquet(f"{root.rstrip('/')}-ledger/{dataset}")
+    except AnalysisException:
+        entries = spark.createDataFrame([], LEDGER)
+    if days is not None:
+        entries = entries.where(F.col("date").isin(list(days)))
+    return entries.groupBy(LABEL_COL, "date").agg(
+        F.sum("records").alias("records"), F.sum("content").cast("decimal(38,0)").alias("content"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+    )
 
-    Labels without a folder are written as they are.  For the others a count and
-    an order-free sum over the records tell whether the folder holds the same;
-    only where it does not are the records compared one by one.
-    """
-    spark = df.sparkSession
-    target = f"{root.rstrip('/')}/{dataset}"
-    labelled = df.withColumn(LABEL_COL, snapshot_label(ts_col))
-    known = landed_labels(spark, target)
-    fresh = labelled.join(known, LABEL_COL, "left_anti")
-    if not known.isEmpty():
-        again = labelled.join(known, LABEL_COL, "left_semi")
-        landed = read_snapshots(spark, root, dataset, df.schema).select(labelled.columns)
-        landed = landed.join(again.select(LABEL_COL).distinct(), LABEL_COL, "left_semi").select(labelled.columns)
-        same = _contents(again).join(_contents(landed), [LABEL_COL, "records", "content"], "left_semi").select(LABEL_COL)
-        missing = again.join(same, LABEL_COL, "left_anti").select(labelled.columns).exceptAll(
-            landed.join(same, LABEL_COL, "left_anti").select(labelled.columns)
-        )
-        fresh = cut_lineage(fresh.select(labelled.columns).unionByName(missing))
+
+def label_contents(snapshots: DataFrame, ts_col: str) -> DataFrame:
+    """Of each label: number of records, an order-free sum over them, and their first and last time."""
+    record = F.xxhash64(*snapshots.drop(LABEL_COL).columns).cast("decimal(20,0)")
+    return snapshots.groupBy(LABEL_COL).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(record).cast("decimal(38,0)").alias("content"),
+        F.min(ts_col).alias("first_ts"), F.max(ts_col).alias("last_ts"),
+    )
+
+
+def _write(records: DataFrame, target: str) -> None:
     (
-        fresh.write.mode("append")
+        records.write.mode("append")
         .partitionBy(LABEL_COL)
         .option("ignoreNullFields", "false")
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
@@ -79,33 +91,69 @@ def land_snapshots(df: DataFrame, root: str, dataset: str, ts_col: str = "snapsh
     )
 
 
-def read_snapshots(spark: SparkSession, root: str, dataset: str, schema: T.StructType) -> DataFrame:
-    """Read a landed dataset back with a declared schema (plus the label column)."""
-    full = T.StructType(list(schema.fields) + [T.StructField(LABEL_COL, T.StringType())])
-    return (
-        spark.read.schema(full)
-        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-        .json(f"{root.rstrip('/')}/{dataset}")
-    )
+def land_snapshots(df: DataFrame, root: str, dataset: str, ts_col: str = "snapshot_ts") -> list[dt.date]:
+    """Append the records of ``df`` that are not landed yet; returns the UTC dates it holds.
 
+    Records without a time have no label and are not landed.
 
-def scan_snapshots(spark: SparkSession, root: str, dataset: str, schema: T.StructType, day: str | None = None) -> DataFrame:
-    """One day's snapshots of a landed dataset (all when ``day``, ``yyyy-MM-dd``, is None).
-
-    A day is read through a glob on its folder names with ``basePath`` set,
-    so Spark lists only that day's folders instead of a whole history; a day
-    without snapshots gives an empty frame with the full schema.
+    Labels without a folder are written as they are, and those that the ledger has with
+    the same content are skipped.  What is left, such as a label whose landing was cut off
+    or that gained records, is compared with its folder record by record.
+    """
+    spark = df.sparkSession
+    target = f"{root.rstrip('/')}/{dataset}"
+    labelled = df.withColumn(LABEL_COL, snapshot_label(ts_col))
+    brought = cut_lineage(label_contents(labelled, ts_col).withColumn("date", F.to_date(F.left(LABEL_COL, F.lit(10)))))
+    # One entry per day of data.
+    days = sorted(r.date for r in brought.select("date").distinct().collect() if r.date is not None)
+    if not days:
+        return []
+    known = cut_lineage(landed_labels(spark, target, days))
+    new = brought.join(known, LABEL_COL, "left_anti")
+    if known.isEmpty():
+        _write(labelled.where(F.col(LABEL_COL).isNotNull()), target)
+    else:
+        ledger = read_ledger(spark, root, dataset, days)
+        _write(labelled.join(new.select(LABEL_COL), LABEL_COL, "left_semi"), target)
+        same = [LABEL_COL, "records", "content"]
+        open_ = cut_lineage(brought.join(known, LABEL_COL, "left_semi").join(ledger.select(*same), same, "left_anti").select(LABEL_COL))
+        if not open_.isEmpty():
+            folders = [f"{LABEL_COL}={r[0]}_*" for r in open_.select(F.left(LABEL_COL, F.lit(10))).distinct().collect()]
+            landed = read_snapshots(spark, root, dataset, df.schema, folders).select(labelled.columns)
+            landed = cut_lineage(_of_labels(landed, open_))
+            missing = cut_lineage(_of_labels(labelled, open_).exceptAll(landed))
+            _write(missing, target)
+            # The ledger gains what it lacks, whether this run landed it or one that was cut off.
+            every = label_contents(landed.unionByName(missing), ts_col).join(ledger.select(LABEL_COL, F.col("records").alias("r"), F.col("content").alias("c")), LABEL_COL, "left")
+            lacking = every.select(
+                LABEL_COL, (F.col("records") - F.coalesce("r", F.lit(0))).alias("records"),
+                (F.col("content") - F.coalesce("c", F.lit(0))).cast("decimal(38,0)").alias("content"), "first_ts", "last_ts",
+                F.to_date(F.left(LABEL_COL, F.lit(10))).alias("date"),
+            )
+            new = new.unionByName(cut_lineage(lacking.where("records != 0 OR content != 0")))
+    new.coalesce(1).write.mode("append").partitionBy("date").parquet(f"{root.rstrip('/')}-ledger/{dataset}")
+    return days
+
+
+def _of_labels(records: DataFrame, labels: DataFrame) -> DataFrame:
+    return records.join(labels, LABEL_COL, "left_semi").select(records.columns)
+
+
+def read_snapshots(spark: SparkSession, root: str, dataset: str, schema: T.StructType, folders: list[str] | None = None) -> DataFrame:
+    """Read a landed dataset back with a declared schema (plus the label column).
+
+    ``folders`` limits the reading, and the listing before it, to folder names or patterns
+    of names below the dataset; at least one must exist.
     """
-    if day is None:
-        return read_snapshots(spark, root, dataset, schema)
-    base = f"{root.rstrip('/')}/{dataset}"
     full = T.StructType(list(schema.fields) + [T.StructField(LABEL_COL, T.StringType())])
+    base = f"{root.rstrip('/')}/{dataset}"
+    reader = spark.read.schema(full).option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("basePath", base)
+    return reader.json(base if folders is None else [f"{base}/{folder}" for folder in folders])
+
+
+def scan_snapshots(spark: SparkSession, root: str, dataset: str, schema: T.StructType, day: str | None = None) -> DataFrame:
+    """One day's snapshots of a landed dataset (all when ``day``, ``yyyy-MM-dd``, is None); a day without any gives an empty frame."""
     try:
-        return (
-            spark.read.schema(full)
-            .option("basePath", base)
-            .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-            .json(f"{base}/{LABEL_COL}={day}_*")
-        )
+        return read_snapshots(spark, root, dataset, schema, None if day is None else [f"{LABEL_COL}={day}_*"])
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField(LABEL_COL, T.StringType())]))

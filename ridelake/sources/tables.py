@@ -33,6 +33,10 @@ def feed_replies(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_replies")
 
 
+def poll_replies(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "poll_replies")
+
+
 def corridors(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "corridors")
 

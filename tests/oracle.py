@@ -12,7 +12,7 @@ import os
 import duckdb
 import pyarrow as pa
 
-PROJECT_TABLES = ["position_polls", "route_lines", "stop_lists", "feed_replies", "corridors", "corridor_stops"]
+PROJECT_TABLES = ["position_polls", "route_lines", "stop_lists", "feed_replies", "poll_replies", "corridors", "corridor_stops"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
