@@ -28,8 +28,9 @@ def near_pairs(points: DataFrame, group: list[str], key: str, radius_m: float) -
     """
     dlat = math.degrees(radius_m / EARTH_RADIUS_M)
     half = math.sin(radius_m / (2 * EARTH_RADIUS_M))
-    w = Window.partitionBy(*group)
-    phi = F.radians(F.max(F.abs(F.col("py"))).over(w))
+    # Without groups, one aggregate finds the highest latitude, where a window would gather all points in one task.
+    highest = F.max(F.abs(F.col("py")))
+    phi = F.radians(highest.over(Window.partitionBy(*group)) if group else F.lit(points.agg(highest).first()[0]).cast("double"))
     ratio = F.lit(half) / F.cos(phi)
     dlon = F.when(ratio >= 1, F.lit(360.0)).otherwise(F.degrees(2 * F.asin(ratio)))
     n_cells = F.greatest(F.lit(1), F.floor(F.lit(360.0) / dlon))

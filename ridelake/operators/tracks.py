@@ -69,15 +69,19 @@ def with_segment_metrics(pairs: DataFrame) -> DataFrame:
     )
 
 
-def session_starts(pairs: DataFrame, keys: list[str], ts: str, gap_s: float) -> DataFrame:
+def session_starts(pairs: DataFrame, keys: list[str], ts: str, gap_s: float, change: str | None = None) -> DataFrame:
     """Assign each row the start time of its gap-separated session.
 
     A session starts at a key's first row and wherever the time since the
-    previous row exceeds ``gap_s``.  The start is found within the (key, day)
+    previous row exceeds ``gap_s`` or the column ``change`` differs from the previous
+    row's.  The start is found within the (key, day)
     window, or carried from earlier days through the per-day table.
     """
     gap = (F.unix_micros(ts) - F.unix_micros(F.col("prev")[ts])) / F.lit(1e6)
-    flagged = pairs.withColumn("_start", F.col("prev").isNull() | (gap > F.lit(gap_s)))
+    breaks = F.col("prev").isNull() | (gap > F.lit(gap_s))
+    if change:
+        breaks |= ~F.col("prev")[change].eqNullSafe(F.col(change))
+    flagged = pairs.withColumn("_start", breaks)
     start_ts: Column = F.when(F.col("_start"), F.col(ts))
     w = Window.partitionBy(*keys, "day").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = flagged.withColumn("_local_start", F.last(start_ts, ignorenulls=True).over(w))

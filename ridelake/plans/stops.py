@@ -16,8 +16,8 @@ from ridelake.operators.flatten import on_day, stop_elements
 from ridelake.operators.joins import broadcast_if_bounded
 from ridelake.operators.selection import first_per_group, latest_snapshot_rows, ordered_asc
 from ridelake.plans import gold as gold_plan
-from ridelake.plans.silver import LINE_CODE_SQL, UTC_DATE_SQL, Lake, build_silver_positions, snapshot_dates
-from ridelake.sinks.lake import checkpoint_dir, read_dates, write_dates
+from ridelake.plans.silver import LINE_CODE_SQL, UTC_DATE_SQL, Lake, build_silver_lines, build_silver_positions, build_silver_stops, snapshot_dates
+from ridelake.sinks.lake import checkpoint_dir, cut_lineage, read_dates, write_dates
 from ridelake.sources import tables
 
 LINE_ATTRS = ["lc", "lt", "sl", "tl", "tp", "ts"]
@@ -64,10 +64,29 @@ def gold_latest_dims(spark: SparkSession, input_root: str) -> DataFrame:
     return gold_plan.join_gold(positions, stops, lines)
 
 
+def _gold_sources(spark: SparkSession, input_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Silver positions, stops and lines of every date, not stored."""
+    return (
+        build_silver_positions(tables.position_polls(spark, input_root)),
+        build_silver_stops(tables.stop_lists(spark, input_root)),
+        build_silver_lines(tables.route_lines(spark, input_root)),
+    )
+
+
+# Gold is ordered by the columns of the position first, then of the stop, then of the line.
+POSITION_ORDER = ["cl", "date", "hr", "p", "a", "ta", "py", "px"]
+STOP_ORDER = ["cp", "np", "ed", "py", "px"]
+
+
 def dedupe_gold_by_line_day(spark: SparkSession, input_root: str) -> DataFrame:
-    """One deterministic gold row per line and fetch date: the first in full column order."""
-    gold = gold_plan.gold_positions(spark, input_root)
-    return first_per_group(gold, ["codigo_linha", "date"], ordered_asc(schemas.GOLD_COLUMNS))
+    """One deterministic gold row per line and fetch date: the first in full column order.
+
+    That row holds the first position, the first stop and the first line of its line and date,
+    so each is chosen before they are joined, and gold is never built.
+    """
+    orders = (POSITION_ORDER, STOP_ORDER, LINE_ATTRS)
+    firsts = [first_per_group(df, ["cl", "date"], ordered_asc(o)) for df, o in zip(_gold_sources(spark, input_root), orders, strict=True)]
+    return gold_plan.join_gold(*firsts)
 
 
 def preview(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
@@ -76,8 +95,17 @@ def preview(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
 
 
 def preview_gold(spark: SparkSession, input_root: str, n: int = 20) -> DataFrame:
-    """The first n gold rows ordered by every column."""
-    return preview(gold_plan.gold_positions(spark, input_root), n, ordered_asc(schemas.GOLD_COLUMNS))
+    """The first n gold rows ordered by every column.
+
+    Every position has at least one gold row, so the first n positions hold them all; only
+    these are joined with their stops and lines.
+    """
+    positions, stops, lines = _gold_sources(spark, input_root)
+    first = cut_lineage(preview(positions, n, ordered_asc(POSITION_ORDER)))
+    # At most n rows.
+    keys = F.broadcast(first.select("cl", "date").distinct())
+    own = [side.join(keys, ["cl", "date"], "left_semi") for side in (stops, lines)]
+    return preview(gold_plan.join_gold(first, *own), n, ordered_asc(schemas.GOLD_COLUMNS))
 
 
 # ---------------------------------------------------------------------------

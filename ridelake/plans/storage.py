@@ -16,8 +16,8 @@ from ridelake.operators.selection import contains_ignoring_case, smallest_keys
 from ridelake.plans import gold as gold_plan
 from ridelake.plans import silver
 from ridelake.plans.silver import LINE_CODE_SQL, UTC_DATE_SQL, Lake
-from ridelake.sinks.bronze import LABEL_COL, land_snapshots, list_objects, read_snapshots
-from ridelake.sinks.lake import checkpoint_dir, read_dates, write_dates
+from ridelake.sinks.bronze import LABEL_COL, files_state, land_snapshots, list_objects, read_snapshots
+from ridelake.sinks.lake import checkpoint_dir, not_built, note_built, read_dates, write_dates
 from ridelake.sources import tables
 
 DATASETS = list(schemas.BRONZE_DATASETS.items())
@@ -30,12 +30,16 @@ def _raw(spark: SparkSession, input_root: str, table: str) -> DataFrame:
 def land_all(lake: Lake, datasets: list[str] | None = None) -> str:
     """Land the raw feeds (all three, or the named datasets) as bronze JSON snapshots.
 
-    Returns the bronze root.
+    A feed whose files are the same as at its last landing is not read again.  Returns the
+    bronze root.
     """
     root = lake.path("bronze/landed")
     for dataset, table in DATASETS:
         if datasets is None or dataset in datasets:
-            land_snapshots(_raw(lake.spark, lake.input_root, table), root, dataset)
+            files, noted = files_state(lake.spark, f"{lake.input_root.rstrip('/')}/{table}.parquet"), f"{root}-inputs/{dataset}"
+            if not not_built(files, noted).isEmpty():
+                land_snapshots(_raw(lake.spark, lake.input_root, table), root, dataset)
+                note_built(files, noted)
     return root
 
 

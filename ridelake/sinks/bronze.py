@@ -45,6 +45,13 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     return files.drop("content", "modificationTime")
 
 
+def files_state(spark: SparkSession, root: str) -> DataFrame:
+    """One row that changes when files under ``root`` are added, removed or rewritten: files, bytes, content."""
+    files = spark.read.format("binaryFile").load(root)
+    content = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(20,0)")
+    return files.agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"), F.sum(content).cast("decimal(38,0)").alias("content"))
+
+
 def landed_labels(spark: SparkSession, dataset_root: str, days: list[dt.date] | None = None) -> DataFrame:
     """Distinct snapshot labels already landed under one dataset folder; for a few ``days`` only their folders are listed."""
     few = days is not None and len(days) <= FEW_DAYS
