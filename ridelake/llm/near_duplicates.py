@@ -164,13 +164,17 @@ def _rare_shingles(sets: DataFrame, texts: DataFrame) -> DataFrame:
 
 # Sets with ``left`` shingles from the first common one on can still be similar.
 _REACHABLE = f"{100 + SIMILAR} * least(left_a, left_b) >= {SIMILAR} * (n_shingles_a + n_shingles_b)"
+# The smaller of two sets must have this much left to reach one at least as large.
+_SMALLER = f"{100 + SIMILAR} * left >= {2 * SIMILAR} * n_shingles"
 
 
 def _between_components(rare: DataFrame, components: DataFrame, centres_only: bool) -> DataFrame:
     """Pairs (a, b) that share a rare shingle but no component yet.
 
     With ``centres_only``, b is the set of each shingle that has the fewest rarer ones,
-    which is the closest to what the others have in common.
+    which is the closest to what the others have in common.  Otherwise b is the smaller set.
+    Texts made from one template, with too much of their own to be similar, share its shingles
+    but have too few left to be the smaller set, so they are dropped before they are paired.
     """
     placed = rare.join(components, "rep")
     fields = ["rep", "component", "n_shingles", "left"]
@@ -183,9 +187,12 @@ def _between_components(rare: DataFrame, components: DataFrame, centres_only: bo
         pairs = a.join(b, "item").where(f"component_a != component_b AND {_REACHABLE}")
     else:
         # The lowest component of a shingle, often nearly all of its sets, is never paired with itself.
-        a = a.join(crowds.select("item", "low"), "item").where("component_a != low")
-        b = placed.select("item", *(F.col(c).alias(f"{c}_b") for c in fields))
-        pairs = a.join(b, "item").where(f"component_a > component_b AND {_REACHABLE}")
+        low = crowds.select("item", "low")
+        b = placed.where(_SMALLER).select("item", *(F.col(c).alias(f"{c}_b") for c in fields))
+        outside = a.join(low, "item").where("component_a != low").drop("low").join(b, "item")
+        outside = outside.unionByName(a.join(b.join(low, "item").where("component_b != low").drop("low"), "item").where("component_a < component_b"))
+        larger = "(n_shingles_a > n_shingles_b OR (n_shingles_a = n_shingles_b AND rep_a > rep_b))"
+        pairs = outside.where(f"component_a != component_b AND {larger} AND {_REACHABLE}")
     return pairs.select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct()
 
 
