@@ -12,6 +12,7 @@ of character steps, whose size is that of the alphabet squared.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,28 +39,55 @@ SAMPLE_ROWS = 20_000
 EVIDENCE = 9.0
 
 
-def _places(text: Column, pattern: str, found: Column, rank: int, kind: str) -> Column:
-    """Spans of the matches ``found`` of a pattern: their lengths and those of the text between them, added up."""
-    gaps = F.split(text, pattern)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.expr("CAST(array() AS array<struct<first:bigint,last:bigint,value:string>>)").alias("out"))
+# Matches of one text whose places are worked out together, so that long lists are not copied match by match.
+TOGETHER = 256
 
-    def add(done: Column, i: Column) -> Column:
-        value = F.get(found, i)
-        first = done["at"] + F.length(F.get(gaps, i))
-        last = first + F.length(value)
-        return F.struct(last.alias("at"), F.concat(done["out"], F.array(F.struct(first.alias("first"), last.alias("last"), value.alias("value")))).alias("out"))
 
-    placed = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, add, lambda done: done["out"])
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often and deep inside it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(items: Column, start: Column, kind: str, step: Callable[[Column, Column], Column], out: Callable[[Column, Column], Column]) -> Column:
+    """Go through an array with a state: ``out(state, item)`` of each item, a ``kind``, and ``step(state, item)`` after it."""
+    none, lists = F.expr(f"CAST(array() AS array<{kind}>)"), F.expr(f"CAST(array() AS array<array<{kind}>>)")
+
+    def one(done: Column, item: Column) -> Column:
+        return F.struct(step(done["state"], item).alias("state"), F.concat(done["out"], F.array(out(done["state"], item))).alias("out"))
+
+    def several(done: Column, part: Column) -> Column:
+        inner = F.aggregate(part, F.struct(done["state"].alias("state"), none.alias("out")), one)
+        return _bound(inner, lambda i: F.struct(i["state"].alias("state"), F.concat(done["out"], F.array(i["out"])).alias("out")))
+
+    parts = _bound(items, lambda every: F.transform(F.sequence(F.lit(0), F.floor(F.size(every) / TOGETHER).cast("int")), lambda p: F.slice(every, p * TOGETHER + 1, F.lit(TOGETHER))))
+    return F.aggregate(parts, F.struct(start.alias("state"), lists.alias("out")), several, lambda done: F.flatten(done["out"]))
+
+
+SPAN = "struct<first:bigint,last:bigint,rank:int,kind:string,value:string>"
+
+
+def _places(text: Column, pattern: str, rank: int, kind: str) -> Column:
+    """Spans of the matches of a pattern: their lengths and those of the text between them, added up."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    between = F.transform(F.split(text, pattern), lambda gap: F.length(gap).cast("bigint"))
+    matches = F.filter(F.arrays_zip(between.alias("gap"), found.alias("value")), lambda m: m["value"].isNotNull())
+    placed = _running(
+        matches, F.lit(0).cast("bigint"), SPAN,
+        lambda at, m: at + m["gap"] + F.length(m["value"]),
+        lambda at, m: F.struct(
+            (at + m["gap"]).alias("first"), (at + m["gap"] + F.length(m["value"])).alias("last"),
+            F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), m["value"].alias("value"),
+        ),
+    )
     if kind == "assign":
         placed = F.filter(placed, lambda s: F.length(F.regexp_extract(s["value"], pattern, 1)) >= SHORTEST_VALUE)
-    spans = F.transform(placed, lambda s: F.struct(s["first"], s["last"], F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["value"].alias("value")))
-    return F.when(F.size(found) > 0, spans).otherwise(F.expr("CAST(array() AS array<struct<first:bigint,last:bigint,rank:int,kind:string,value:string>>)"))
+    return placed
 
 
 def _steps(strings: DataFrame) -> DataFrame:
     """Steps between characters of the alphabet in strings (value, random): random, step, n."""
-    value = F.lower("value")
-    pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring(value, i, F.lit(2)))
+    characters = F.split(F.lower("value"), "")
+    pairs = F.zip_with(characters, F.slice(characters, F.lit(2), F.length("value")), lambda a, b: F.concat(a, b))
     return strings.where(F.length("value") > 1).select("random", F.explode(pairs).alias("step")).groupBy("random", "step").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -107,11 +135,34 @@ def character_evidence(docs: DataFrame, text: str = "text", sample_rows: int = S
 
 def _evidence(value: Column, ratios: list[float]) -> Column:
     """Sum of the step ratios along a string."""
-    table, value = F.lit(ratios), F.lower(value)
-    place = lambda i: F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1))) - 1
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda total, i: total + F.get(table, place(i) * len(ALPHABET) + place(i + 1))
+    table, n = F.lit(ratios), len(ALPHABET)
+
+    def add(done: Column, character: Column) -> Column:
+        place = F.instr(F.lit(ALPHABET), character) - 1
+        step = F.when(done["before"] < 0, 0.0).otherwise(F.get(table, done["before"] * n + place))
+        return F.struct(place.alias("before"), (done["sum"] + step).alias("sum"))
+
+    return F.aggregate(F.split(F.lower(value), ""), F.struct(F.lit(-1).alias("before"), F.lit(0.0).alias("sum")), add, lambda done: done["sum"])
+
+
+def _apart(spans: Column) -> Column:
+    """The random-looking ones among spans sorted by start that overlap no known one.
+
+    They do not overlap each other, so it is enough to know how far the known spans before one reach
+    and whether the span after it begins inside it.
+    """
+    known = lambda s: s["kind"] != "random"
+    reached = _running(
+        spans, F.lit(0).cast("bigint"), "bigint",
+        lambda reach, s: F.when(known(s), F.greatest(reach, s["last"])).otherwise(reach),
+        lambda reach, s: reach,
     )
+    following = F.slice(spans, F.lit(2), F.greatest(F.size(spans), F.lit(1)))
+    sides = F.arrays_zip(spans.alias("span"), reached.alias("reach"), following.alias("next"))
+    free = F.filter(sides, lambda s: (
+        ~known(s["span"]) & (s["reach"] <= s["span"]["first"]) & ~F.coalesce(known(s["next"]) & (s["next"]["first"] < s["span"]["last"]), F.lit(False))
+    ))
+    return F.transform(free, lambda s: s["span"])
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
@@ -123,18 +174,13 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text") -> Da
     others pass through.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    patterns = {**PATTERNS, "random": CANDIDATE}
-    docs = docs.withColumn("secrets", F.struct(*(F.regexp_extract_all(whole, F.lit(p), F.lit(0)).alias(kind) for kind, p in patterns.items())))
-    placed = {kind: _places(whole, p, F.col(f"secrets.{kind}"), rank, kind) for rank, (kind, p) in enumerate(patterns.items())}
+    placed = {kind: _places(whole, p, rank, kind) for rank, (kind, p) in enumerate({**PATTERNS, "random": CANDIDATE}.items())}
     docs = docs.withColumn("secrets", F.struct(F.array_sort(F.concat(*(placed[k] for k in PATTERNS))).alias("known"), placed["random"].alias("random")))
-    known = F.col("secrets.known")
-    looks_random = lambda s: (
-        s["value"].rlike("[A-Za-z]")
-        & ~F.exists(known, lambda k: (k["first"] < s["last"]) & (k["last"] > s["first"]))
-        & (_evidence(s["value"], ratios) >= EVIDENCE)
-    )
+    docs = docs.withColumn("secrets", F.struct("secrets.known", F.array_sort(F.concat("secrets.known", "secrets.random")).alias("every")))
+    looks_random = lambda s: s["value"].rlike("[A-Za-z]") & (_evidence(s["value"], ratios) >= EVIDENCE)
     bare = lambda spans: F.transform(spans, lambda s: s.dropFields("value"))
-    return docs.withColumn("secrets", F.struct(bare(known).alias("known"), F.array_sort(bare(F.concat(known, F.filter("secrets.random", looks_random)))).alias("all")))
+    found = F.concat("secrets.known", F.filter(_apart(F.col("secrets.every")), looks_random))
+    return docs.withColumn("secrets", F.struct(bare(F.col("secrets.known")).alias("known"), F.array_sort(bare(found)).alias("all")))
 
 
 def listed(spans: str) -> Column:
