@@ -13,8 +13,9 @@ count as one, so copies prove nothing, but a signature under many letters does.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import regex
@@ -45,6 +46,8 @@ BESIDE = 8
 SUPPORT = 3
 # Share of an entity's information from which a word discloses it.
 DISCLOSED = 0.85
+# Share of a word's texts that must hold the entity beside it; unlike the information, it means the same in a corpus of any size.
+BESIDE_SHARE = 0.5
 # Disclosing words sent to the executors at a time: about 100 MB there.
 BLOCK_WORDS = 1_000_000
 COUNTED_WORDS = 400_000
@@ -80,17 +83,38 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     return [(first, last, kind) for first, _, last, kind in sorted(found)]
 
 
+def joined(spans: Iterable[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of what the spans cover, those that overlap joined."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for first, last in sorted(spans):
+        if ends and first < ends[-1]:
+            ends[-1] = max(ends[-1], last)
+        else:
+            starts.append(first)
+            ends.append(last)
+    return starts, ends
+
+
+def meets(covered: tuple[list[int], list[int]], first: int, last: int) -> bool:
+    """Whether a span overlaps what others cover."""
+    starts, ends = covered
+    at = bisect_right(ends, first)
+    return at < len(starts) and starts[at] < last
+
+
 def companions(text: str) -> dict[tuple[str, str], set[str]]:
     """The words beside each entity (kind, value) of a text, wherever it occurs there."""
     found: dict[tuple[str, str], set[str]] = {}
     spans = entities(text)
+    covered = joined((first, last) for first, last, _ in spans)
     # Far enough to hold the words beside, however long the text.
     reach = 40 * BESIDE
     for first, last, kind in spans:
         low = max(0, first - reach)
         before = [m for m in WORD.finditer(text, low, first) if m.start() > low or low == 0][-BESIDE:]
         after = [m for m in WORD.finditer(text, last, last + reach) if m.end() < last + reach][:BESIDE]
-        words = {m[0].lower() for m in [*before, *after] if not any(a < m.end() and m.start() < b for a, b, _ in spans)}
+        words = {m[0].lower() for m in [*before, *after] if not meets(covered, m.start(), m.end())}
         found.setdefault((kind, text[first:last].lower()), set()).update(words)
     return found
 
@@ -148,7 +172,7 @@ def disclosing_words(docs: DataFrame, text: str = "text") -> DataFrame:
         return nothing
     total = F.lit(float(docs.count()))
     told = F.log(total * F.col("together") / (F.col("texts") * F.col("places"))) / F.log(F.greatest(total, F.col("places") + 1) / F.col("places"))
-    known = pairs.join(_document_counts(docs.select("text")), "word").withColumn("disclosed", told).where(F.col("disclosed") >= DISCLOSED)
+    known = pairs.join(_document_counts(docs.select("text")), "word").withColumn("disclosed", told).where((F.col("disclosed") >= DISCLOSED) & (F.col("together") >= BESIDE_SHARE * F.col("texts")))
     known = cut_lineage(known.select(*pair, "disclosed"))
     if known.isEmpty():
         return nothing
@@ -174,10 +198,10 @@ def _add_disclosing(words):
         for texts, earlier in columns:
             rows = []
             for text, spans in zip(texts, earlier.to_pylist(), strict=True):
-                taken = [(s["first"], s["last"]) for s in spans]
+                covered = joined((s["first"], s["last"]) for s in spans)
                 for m in WORD.finditer(text.as_py() or ""):
                     kind = words.value.get(m[0].lower())
-                    if kind and not any(a < m.end() and m.start() < b for a, b in taken):
+                    if kind and not meets(covered, m.start(), m.end()):
                         spans.append({"first": m.start(), "last": m.end(), "kind": f"reveals_{kind}"})
                 rows.append(sorted(spans, key=lambda s: (s["first"], rank.get(s["kind"], len(rank)), s["kind"])))
             yield pa.array(rows, SPAN)
