@@ -34,7 +34,7 @@ def _by_row(docs: DataFrame, missing_first: bool = False) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose row is not among ``dropped``; only the numbers travel while they are few."""
-    return docs.join(broadcast_if_bounded(dropped.select("row")), "row", "left_anti").drop("row")
+    return docs.join(broadcast_if_bounded(cut_lineage(dropped.select("row"))), "row", "left_anti").drop("row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -65,7 +65,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that enter the mix, with their number of ``copies`` in it."""
     rows = _by_row(docs)
-    taken = mixing.mixed(rows, id_column="row").where("copies > 0").select("row", "copies")
+    taken = cut_lineage(mixing.mixed(rows, id_column="row").where("copies > 0").select("row", "copies"))
     return rows.join(broadcast_if_bounded(taken), "row").select(*docs.columns, "copies")
 
 
