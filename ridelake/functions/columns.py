@@ -69,12 +69,13 @@ def utc_date(ts: Column | str) -> Column:
 def run_date(ts: Column | str, tz: str = "UTC") -> Column:
     """Calendar date of an instant on the wall clock of zone ``tz``.
 
-    ``utc_date`` for UTC; for other zones the instant is read as the
-    session's wall clock and converted to ``tz``.
+    The session's zone plays no part, also not in an hour that its clock repeats.
     """
     if tz == "UTC":
         return utc_date(ts)
-    return F.to_date(F.convert_timezone(None, F.lit(tz), _col(ts).cast("timestamp_ntz")))
+    since_midnight = F.make_dt_interval(secs=F.pmod(F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY)).cast("decimal(18,0)") / F.lit(1_000_000))
+    utc_clock = utc_date(ts).cast("timestamp_ntz") + since_midnight
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_clock))
 
 
 def utc_hour(ts: Column | str) -> Column:

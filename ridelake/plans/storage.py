@@ -222,18 +222,23 @@ def _change_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
     return df.withColumns(changed) if changed else df
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+# A file whose texts may hold line breaks is read by one task, so files stay small.
+CSV_FILE_ROWS = 1_000_000
+
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = CSV_FILE_ROWS) -> None:
     """Replace the table at ``path`` with header CSV that round-trips every value.
 
     A text that reads like the null marker gets one more backslash in front.
     """
     df = _change_texts(df, r"^(\\+N)\z", r"\\$1")
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read header CSV written by ``write_csv`` with a declared schema."""
-    stored = spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read header CSV written by ``write_csv`` with a declared schema, or one inferred from all of its values."""
+    reader = spark.read.options(**CSV_OPTIONS)
+    stored = (reader.option("inferSchema", "true") if schema is None else reader.schema(schema).option("enforceSchema", "false")).csv(path)
     return _change_texts(stored, r"^\\(\\+N)\z", "$1")
 
 

@@ -146,15 +146,18 @@ def _of_labels(records: DataFrame, labels: DataFrame) -> DataFrame:
     return records.join(labels, LABEL_COL, "left_semi").select(records.columns)
 
 
-def read_snapshots(spark: SparkSession, root: str, dataset: str, schema: T.StructType, folders: list[str] | None = None) -> DataFrame:
+def read_snapshots(spark: SparkSession, root: str, dataset: str, schema: T.StructType | None, folders: list[str] | None = None) -> DataFrame:
     """Read a landed dataset back with a declared schema (plus the label column).
 
-    ``folders`` limits the reading, and the listing before it, to folder names or patterns
+    Without a schema, Spark reads all files once more beforehand to infer one.  ``folders`` limits the reading, and the listing before it, to folder names or patterns
     of names below the dataset; at least one must exist.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField(LABEL_COL, T.StringType())])
     base = f"{root.rstrip('/')}/{dataset}"
-    reader = spark.read.schema(full).option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("basePath", base)
+    reader = spark.read.option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("basePath", base)
+    if schema is None:
+        reader = reader.option("inferTimestamp", "true")
+    else:
+        reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(LABEL_COL, T.StringType())]))
     return reader.json(base if folders is None else [f"{base}/{folder}" for folder in folders])
 
 

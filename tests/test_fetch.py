@@ -79,6 +79,17 @@ def test_union_sum_and_run_date(spark):
     assert (row.u, row.l) == (dt.date(2025, 3, 10), dt.date(2025, 3, 9))
 
 
+def test_run_date_in_an_hour_that_the_session_clock_repeats(spark):
+    ts = dt.datetime(2024, 11, 3, 6, 30, tzinfo=dt.timezone.utc)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        dates = spark.createDataFrame([(ts,), (None,)], "t timestamp").select(run_date("t", "-06:00"), run_date("t", "-07:00")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in dates] == [(dt.date(2024, 11, 3), dt.date(2024, 11, 2)), (None, None)]
+
+
 def test_snapshot_listing_matches_files_on_disk(spark, odd, fresh_lake):
     from ridelake.plans import storage
     from ridelake.plans.silver import Lake

@@ -88,6 +88,11 @@ def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
     storage.write_csv(df, path)
     back = storage.read_csv(spark, path, df.schema)
     assert sorted(back.collect(), key=lambda r: r.i) == sorted(df.collect(), key=lambda r: r.i)
+    storage.write_csv(df.coalesce(1), path, rows_per_file=5)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    inferred = storage.read_csv(spark, path)
+    assert [f.dataType.typeName() for f in inferred.schema] == ["integer", "string", "double", "timestamp"]
+    assert sorted(inferred.collect(), key=lambda r: r.i) == sorted(df.collect(), key=lambda r: r.i)
 
 
 def test_backfill_reports_every_table_and_date(spark, odd, fresh_lake):
