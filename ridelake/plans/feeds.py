@@ -11,7 +11,7 @@ from ridelake import schemas
 from ridelake.functions import utc_date
 from ridelake.operators.selection import first_per_group
 from ridelake.plans.quality import _KIND_SQL
-from ridelake.plans.silver import Lake
+from ridelake.plans.silver import Lake, snapshot_dates
 from ridelake.sinks.bronze import land_snapshots
 from ridelake.sinks.lake import read_dates, write_dates
 from ridelake.sources import feeds, tables
@@ -63,9 +63,11 @@ QUARANTINE = T.StructType(
 def fetch_reply_validation(spark: SparkSession, input_root: str) -> DataFrame:
     """Outcome of every recorded call; unusable replies go to a quarantine table."""
     lake = Lake(spark, input_root)
-    out = feeds.reply_outcomes(tables.feed_replies(spark, input_root))
+    replies = tables.feed_replies(spark, input_root)
+    out = feeds.reply_outcomes(replies)
     bad = out.where(~F.col("outcome").isin("ok", "empty")).withColumn("date", utc_date("requested_at"))
-    write_dates(bad, lake.path("quarantine/replies"))
+    # Checked dates without bad replies are cleared.
+    write_dates(bad, lake.path("quarantine/replies"), snapshot_dates(replies, "requested_at"))
     return out
 
 

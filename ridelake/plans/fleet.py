@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridelake.functions import capture_time, is_valid_capture_time, line_code, utc_date, utc_hour, valid_coordinates
 from ridelake.operators.flatten import vehicle_elements
 from ridelake.operators.selection import first_per_group
-from ridelake.plans.silver import CAPTURE_TIME_SQL, LINE_CODE_SQL, UTC_DATE_SQL, Lake
+from ridelake.plans.silver import CAPTURE_TIME_SQL, LINE_CODE_SQL, UTC_DATE_SQL, Lake, snapshot_dates
 from ridelake.sinks.lake import read_dates, write_dates
 from ridelake.sources import tables
 
@@ -210,7 +210,8 @@ def position_type_quarantine(spark: SparkSession, input_root: str) -> DataFrame:
     e = quarantine_reasons(elements(spark, input_root, keep_text_cl=True)).where(F.col("reason").isNotNull())
     bad = e.select("snapshot_ts", F.col("cl_text").alias("cl"), "p", F.col("ta_text").alias("ta"), "reason", "date")
     path = lake.path("quarantine/positions")
-    write_dates(bad, path)
+    # Checked dates without bad records are cleared.
+    dates = write_dates(bad, path, snapshot_dates(tables.position_polls(spark, input_root)))
     from pyspark.sql import types as T
 
     schema = T.StructType(
@@ -223,7 +224,6 @@ def position_type_quarantine(spark: SparkSession, input_root: str) -> DataFrame:
             T.StructField("date", T.DateType()),
         ]
     )
-    dates = [r[0] for r in bad.select("date").distinct().collect()]
     return read_dates(spark, path, schema, dates).drop("date")
 
 

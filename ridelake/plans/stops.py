@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +16,7 @@ from ridelake.operators.joins import broadcast_if_bounded
 from ridelake.operators.selection import first_per_group, latest_snapshot_rows, ordered_asc
 from ridelake.plans import gold as gold_plan
 from ridelake.plans.silver import LINE_CODE_SQL, UTC_DATE_SQL, Lake, build_silver_lines, build_silver_positions, build_silver_stops, snapshot_dates
-from ridelake.sinks.lake import checkpoint_dir, cut_lineage, read_dates, write_dates
+from ridelake.sinks.lake import cut_lineage, read_dates, read_version, write_dates, write_version
 from ridelake.sources import tables
 
 LINE_ATTRS = ["lc", "lt", "sl", "tl", "tp", "ts"]
@@ -275,27 +274,18 @@ def merge_master(master: DataFrame, day_rows: DataFrame) -> DataFrame:
     return current.join(seen, "cp").select(*[f.name for f in STOP_MASTER.fields])
 
 
-def apply_stop_day(lake: Lake, day: dt.date) -> None:
-    """Merge one UTC day of stop snapshots into the stored stop master."""
-    spark = lake.spark
-    path = lake.path("master/stops")
-    day_el = stop_elements(on_day(tables.stop_lists(spark, lake.input_root), day))
-    day_rows = _master_rows(day_el)
-    try:
-        master = spark.read.schema(STOP_MASTER).parquet(path)
-    except AnalysisException:
-        master = spark.createDataFrame([], STOP_MASTER)
-    checkpoint_dir(spark)
-    merged = merge_master(master, day_rows).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
+def apply_stops(lake: Lake, day: dt.date | None = None) -> None:
+    """Merge the stop snapshots of one UTC day, or of the whole history in one pass, into the stored stop master."""
+    path = lake.path("master/stop_versions")
+    listed = stop_elements(on_day(tables.stop_lists(lake.spark, lake.input_root), day))
+    write_version(merge_master(read_version(lake.spark, path, STOP_MASTER), _master_rows(listed)), path)
 
 
 def stop_master_upsert(spark: SparkSession, input_root: str) -> DataFrame:
-    """Apply every day of stop snapshots, in date order, to the stored stop master."""
+    """Merge all stop snapshots into the stored stop master."""
     lake = Lake(spark, input_root)
-    for day in snapshot_dates(tables.stop_lists(spark, input_root)):
-        apply_stop_day(lake, day)
-    master = spark.read.schema(STOP_MASTER).parquet(lake.path("master/stops"))
+    apply_stops(lake)
+    master = read_version(spark, lake.path("master/stop_versions"), STOP_MASTER)
     return master.select("cp", *STOP_ATTRS, "first_seen", "last_seen", F.size("line_codes").cast("bigint").alias("lines"))
 
 

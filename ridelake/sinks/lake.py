@@ -14,6 +14,7 @@ import datetime as dt
 import gc
 import hashlib
 import os
+import uuid
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
@@ -160,3 +161,33 @@ def not_built(state: DataFrame, path: str) -> DataFrame:
 def note_built(state: DataFrame, path: str) -> None:
     """Note, once their results are stored, the rows that they were built from."""
     state.coalesce(1).write.mode("append").parquet(path)
+
+
+VERSIONS = "number bigint, folder string"
+
+
+def _latest_version(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    try:
+        return spark.read.schema(VERSIONS).parquet(f"{path}/versions").orderBy(F.desc("number"), "folder").first()
+    except AnalysisException:
+        return None
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Store ``df`` as the newest version of the table at ``path``.
+
+    ``df`` may read the version before.  A run that is cut off leaves that one in force, as
+    readers take a version only once it is complete and listed.  Earlier versions stay until a
+    retention rule of the storage removes them.
+    """
+    folder = f"version-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{folder}")
+    latest = _latest_version(df.sparkSession, path)
+    listed = df.sparkSession.range(1).select(F.lit(latest[0] + 1 if latest else 1).cast("bigint").alias("number"), F.lit(folder).alias("folder"))
+    note_built(listed, f"{path}/versions")
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest version of a table stored by ``write_version``; without any, an empty table."""
+    latest = _latest_version(spark, path)
+    return spark.createDataFrame([], schema) if latest is None else spark.read.schema(schema).parquet(f"{path}/{latest[1]}")

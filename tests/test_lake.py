@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake import schemas
-from ridelake.plans import gold, silver, storage
+from ridelake.plans import fleet, gold, silver, stops, storage
 from ridelake.plans.silver import Lake
 from ridelake.sinks.bronze import land_snapshots, read_snapshots
+from ridelake.sinks import lake as sink
 from ridelake.sinks.lake import read_dates, write_dates
 from ridelake.sources import tables
 
@@ -29,6 +31,44 @@ def test_write_dates_replaces_only_requested_dates(spark, scratch_dir):
     assert got == [(1, d1), (20, d2)]
 
 
+def test_a_version_counts_only_once_it_is_listed(spark, scratch_dir, monkeypatch):
+    schema = spark.createDataFrame([], "v int").schema
+    read = lambda: _rows(sink.read_version(spark, scratch_dir, schema))
+    assert read() == []
+    sink.write_version(spark.createDataFrame([(1,)], schema), scratch_dir)
+    grown = lambda: sink.read_version(spark, scratch_dir, schema).union(spark.createDataFrame([(2,)], schema))
+    with monkeypatch.context() as cut_off:
+        cut_off.setattr(sink, "note_built", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sink.write_version(grown(), scratch_dir)
+    assert read() == [(1,)]
+    sink.write_version(grown(), scratch_dir)
+    assert read() == [(1,), (2,)]
+
+
+def test_stop_master_by_days_equals_one_pass(spark, odd, fresh_lake):
+    lake = Lake(spark, odd)
+    for day in reversed(silver.snapshot_dates(tables.stop_lists(spark, odd))):
+        stops.apply_stops(lake, day)
+    master = lambda: _rows(sink.read_version(spark, lake.path("master/stop_versions"), stops.STOP_MASTER))
+    by_days = master()
+    stops.apply_stops(lake)
+    assert by_days and master() == by_days
+
+
+def test_quarantine_forgets_days_that_became_clean(spark, fresh_lake, scratch_dir):
+    def positions(lat):
+        # Positions made up for the test.
+        rows = [(dt.datetime(2025, 3, d, 12, tzinfo=dt.timezone.utc), "7", "09:00", [("1", True, "2025-03-09T12:00:00Z", y, -46.6)]) for d, y in ((9, lat), (10, None))]
+        spark.createDataFrame(rows, schemas.POSITION_POLLS).write.mode("overwrite").parquet(f"{scratch_dir}/position_polls.parquet")
+        return [(r.snapshot_ts.day, r.reason) for r in fleet.position_type_quarantine(spark, scratch_dir).orderBy("snapshot_ts").collect()]
+
+    assert positions(None) == [(9, "missing_coordinates"), (10, "missing_coordinates")]
+    assert positions(-23.5) == [(10, "missing_coordinates")]
+    stored = spark.read.parquet(Lake(spark, scratch_dir).path("quarantine/positions"))
+    assert [r.date.day for r in stored.select("date").collect()] == [10]
+
+
 def test_silver_day_and_latest_only(spark, odd):
     raw = tables.route_lines(spark, odd)
     day = dt.date(2025, 3, 9)

@@ -99,6 +99,41 @@ def test_many_small_batches_equal_batch_results(spark, odd, fresh_lake):
     assert_same(stream_gold.read_stream_gold(spark, gold_path), odd, gold.GOLD_POSITIONS_SQL)
 
 
+def test_gold_without_changes_reads_no_dimensions(spark, odd, fresh_lake, monkeypatch):
+    from ridelake.plans import silver as silver_plan
+
+    lake = Lake(spark, odd)
+    silver_plan.silver_lines_job(lake)
+    silver_plan.silver_stops_job(lake)
+    stream_gold.run_stream_gold(lake)
+    looked_at = []
+    versions = stream_gold.dimension_versions
+    monkeypatch.setattr(stream_gold, "dimension_versions", lambda lake, days: looked_at.extend(days) or versions(lake, days))
+    stream_gold.run_stream_gold(lake)
+    assert looked_at == []
+    silver_plan.silver_lines_job(lake, dt.date(2025, 3, 9))
+    stream_gold.run_stream_gold(lake)
+    assert looked_at == [dt.date(2025, 3, 9)]
+
+
+def test_compaction_cut_off_is_finished_by_the_next(spark, scratch_dir, monkeypatch):
+    from ridelake.streaming import maintenance
+
+    path, day = f"{scratch_dir}/t", dt.date(2025, 3, 9)
+    rows = spark.createDataFrame([(i, day, i) for i in range(5)], "v int, date date, batch_id bigint")
+    rows.write.partitionBy("date", "batch_id").parquet(path)
+    lake = Lake(spark, scratch_dir)
+    with monkeypatch.context() as cut_off:
+        cut_off.setattr(maintenance, "replace_from_copies", lambda *a: None)
+        maintenance.compact_dates(lake, path, rows.schema, [day])
+    # As if the overwrite had stopped after clearing the date.
+    rows.limit(0).drop("date").write.mode("overwrite").parquet(f"{path}/date={day}")
+    maintenance.compact_dates(lake, path, rows.schema, [])
+    maintenance.compact_dates(lake, path, rows.schema, [])
+    stored = spark.read.schema(rows.schema).parquet(path).collect()
+    assert sorted((r.v, r.batch_id) for r in stored) == [(i, -1) for i in range(5)]
+
+
 def test_compaction_keeps_every_row(spark, odd, fresh_lake):
     from ridelake.plans import silver as silver_plan
     from ridelake.streaming.maintenance import compact_dates
