@@ -2,12 +2,13 @@
 
 Word counts of the entire corpus are gathered first.  The model predicts units: the most
 frequent words, groups of all other words by their first letters, and the end of a text.
+How many units there are grows with the distinct words of the training texts.
 The score of a unit after another is the product of their feature vectors plus a bias.  The
 vectors are trained in numpy by noise-contrastive estimation on how often each unit follows
 each other one in the training texts; with these counts the expectation over the noise is
-exact, so no noise needs to be drawn.  One matrix product and its row sums then give
-normalised log-probabilities for every pair of units.  Inside a group, a word has its share
-of the group's smoothed counts.
+exact, so no noise needs to be drawn.  Matrix products over blocks of units give each
+unit's normaliser, and with it normalised log-probabilities of every unit after it.  Inside
+a group, a word has its share of the group's smoothed counts.
 
 Counts of frequent words go to every worker as a table of fixed size; counts of the others
 are joined by word, which keeps hot words out of the shuffle.
@@ -28,10 +29,11 @@ from pyspark.sql import functions as F
 from ridelake.llm.words import text_blocks
 from ridelake.sinks.lake import cut_lineage
 
-# Units: frequent words, groups of rarer words, and the end of a text.
-UNIT_WORDS, GROUPS = 1024, 512
-UNITS = UNIT_WORDS + GROUPS + 1
-END = UNITS - 1
+# Word units are 5 * V ** 0.4 for V distinct words (1,400 for a million, 20,000 for a billion),
+# and groups half as many.  So the pairs of units, and the time to train, grow a little slower than V.
+UNIT_FACTOR, UNIT_POWER = 5, 0.4
+# Pairs of units that a task counts at once, and pairs of one matrix product.
+COUNTED_PAIRS, BLOCK_PAIRS = 4_000_000, 4_000_000
 # Frequent words whose counts every worker holds: about 25 MB.
 HELD_WORDS = 200_000
 # Words counted in a task before their counts are passed on.
@@ -45,11 +47,6 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def group_of(word: bytes) -> int:
-    """Unit of a word that is not one itself."""
-    return UNIT_WORDS + zlib.crc32(word[:3]) % GROUPS
-
-
 def word_counts(docs: DataFrame, text: str) -> DataFrame:
     """How often each word occurs: word, n."""
 
@@ -78,103 +75,157 @@ class Vocabulary(NamedTuple):
     group_tokens: np.ndarray
     group_words: np.ndarray
 
+    @property
+    def end(self) -> int:
+        """Unit of the end of a text, the last one."""
+        return len(self.units) + len(self.group_tokens)
+
     def unit(self, word: bytes) -> int:
         found = self.units.get(word)
-        return group_of(word) if found is None else found
+        return len(self.units) + zlib.crc32(word[:3]) % len(self.group_tokens) if found is None else found
 
 
 def vocabulary(counts: DataFrame, n_texts: int) -> Vocabulary:
     """Totals over all counted words, and the most frequent of them."""
+    distinct = counts.count()
     top = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()]
-    group = F.crc32(F.substring("word", 1, 3)) % GROUPS
-    group_tokens, group_words = np.zeros(GROUPS, np.int64), np.zeros(GROUPS, np.int64)
+    units = {word: i for i, (word, _) in enumerate(top[: int(UNIT_FACTOR * distinct**UNIT_POWER)])}
+    groups = len(units) // 2 + 1
+    group_tokens, group_words = np.zeros(groups, np.int64), np.zeros(groups, np.int64)
+    group = F.crc32(F.substring("word", 1, 3)) % groups
     for r in counts.groupBy(group.alias("at")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
         group_tokens[r["at"]], group_words[r["at"]] = r.n, r.words
-    tokens, distinct = int(group_tokens.sum()) + n_texts, int(group_words.sum()) + (n_texts > 0)
-    for word, n in top[:UNIT_WORDS]:
-        at = group_of(word) - UNIT_WORDS
+    tokens = int(group_tokens.sum()) + n_texts
+    for word, n in top[: len(units)]:
+        at = zlib.crc32(word[:3]) % groups
         group_tokens[at] -= n
         group_words[at] -= 1
-    return Vocabulary(dict(top), {w: i for i, (w, _) in enumerate(top[:UNIT_WORDS])}, n_texts, tokens, distinct, group_tokens, group_words)
+    return Vocabulary(dict(top), units, n_texts, tokens, distinct + (n_texts > 0), group_tokens, group_words)
+
+
+class Follows(NamedTuple):
+    """Which of ``n`` units follow each other, as ascending ``unit before * n + unit``, and how often."""
+
+    n: int
+    pairs: np.ndarray
+    times: np.ndarray
 
 
-def following_units(docs: DataFrame, text: str, shared) -> np.ndarray:
+def following_units(docs: DataFrame, text: str, shared) -> Follows:
     """How often each unit follows each other one; a text starts after the end of another."""
+    n = shared.value.end + 1
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = shared.value, np.zeros(UNITS * UNITS, np.int64)
+        known, waiting, size = shared.value, [], 0
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            pairs, times = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
+            for at in range(0, len(pairs), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[at : at + 100_000]), pa.array(times[at : at + 100_000])], ["pair", "n"])
+
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                units = [END]
+                units = [known.end]
                 for value in block:
                     units += [known.unit(w) for w in words_of(value.as_py())]
-                    units.append(END)
+                    units.append(known.end)
                 units = np.array(units)
-                table += np.bincount(units[:-1] * UNITS + units[1:], minlength=len(table))
-        pairs = np.flatnonzero(table)
-        for part in np.array_split(pairs, max(1, len(pairs) // 100_000)):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(table[part])], ["pair", "n"])
+                waiting.append(units[:-1] * n + units[1:])
+                size += len(units)
+                if size > COUNTED_PAIRS:
+                    yield from rows()
+                    waiting, size = [], 0
+        yield from rows()
 
     counts = docs.select(text).mapInArrow(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(UNITS * UNITS)
-    table[counts["pair"].to_numpy()] = counts["n"].to_numpy()
-    return table.reshape(UNITS, UNITS)
+    pairs, times = counts["pair"].to_numpy(), counts["n"].to_numpy()
+    order = np.argsort(pairs)
+    return Follows(n, pairs[order], times[order].astype(np.float64))
+
+
+class Bilinear(NamedTuple):
+    """Feature vectors of units as context and as target, biases, and the normaliser of each context."""
+
+    context: np.ndarray
+    target: np.ndarray
+    bias: np.ndarray
+    norm: np.ndarray
+
+    def log10(self, before: np.ndarray, unit: np.ndarray) -> np.ndarray:
+        """Normalised log10 probability of each ``unit`` after the one ``before`` it."""
+        return (np.einsum("ij,ij->i", self.context[before], self.target[unit]) + self.bias[unit] - self.norm[before]) / np.log(10)
 
 
-def train(follows: np.ndarray, dimensions: int = DIMENSIONS, steps: int = STEPS, seed: int = 0) -> np.ndarray:
-    """Normalised log10 probability of each unit (column) after each other one (row)."""
+def train(follows: Follows, dimensions: int = DIMENSIONS, steps: int = STEPS, seed: int = 0) -> Bilinear:
+    """Fit feature vectors and biases; memory holds the observed pairs and one block of all others."""
     rng = np.random.default_rng(seed)
-    n = len(follows)
-    noise = (follows.sum(axis=0) + 1) / (follows.sum() + n)
-    before = follows.sum(axis=1, keepdims=True)
-    share = (follows / max(1.0, follows.sum())).astype(np.float32)
-    drawn = (NOISE * before / max(1.0, follows.sum()) * noise).astype(np.float32)
-    shift = np.log(NOISE * noise).astype(np.float32)
+    n, total = follows.n, max(1.0, follows.times.sum())
+    noise = (np.bincount(follows.pairs % n, follows.times, n) + 1) / (follows.times.sum() + n)
+    drawn = (NOISE * np.bincount(follows.pairs // n, follows.times, n) / total).astype(np.float32)
+    share = (follows.times / total).astype(np.float32)
+    shift, chance = np.log(NOISE * noise).astype(np.float32), noise.astype(np.float32)
+    height = max(1, BLOCK_PAIRS // n)
+    tops = range(0, n, height)
+    bounds = np.searchsorted(follows.pairs, [*(top * n for top in tops), n * n])
     p = [rng.normal(0, 0.1, (n, dimensions)).astype(np.float32), rng.normal(0, 0.1, (n, dimensions)).astype(np.float32), np.log(noise).astype(np.float32)]
     m, v = [np.zeros_like(x) for x in p], [np.zeros_like(x) for x in p]
     for step in range(1, steps + 1):
         context, target, bias = p
-        real = 1 / (1 + np.exp(shift - np.clip(context @ target.T + bias, -40, 40)))
-        error = (share + drawn) * real - share
-        gradient = [error @ target, error.T @ context, error.sum(axis=0)]
+        gradient = [np.zeros_like(x) for x in p]
+        for top, start, stop in zip(tops, bounds[:-1], bounds[1:]):
+            rows = slice(top, top + height)
+            real = 1 / (1 + np.exp(shift - np.clip(context[rows] @ target.T + bias, -40, 40)))
+            seen, own = follows.pairs[start:stop] - top * n, share[start:stop]
+            missed = own * (real.reshape(-1)[seen] - 1)
+            error = real * drawn[rows, None] * chance
+            error.reshape(-1)[seen] += missed
+            gradient[0][rows] = error @ target
+            gradient[1] += error.T @ context[rows]
+            gradient[2] += error.sum(axis=0)
         for i, g in enumerate(gradient):
             m[i] = 0.9 * m[i] + 0.1 * g
             v[i] = 0.99 * v[i] + 0.01 * g * g
             p[i] = p[i] - RATE * (1 - step / (steps + 1)) * (m[i] / (1 - 0.9**step)) / (np.sqrt(v[i] / (1 - 0.99**step)) + 1e-10)
-    scores = p[0].astype(np.float64) @ p[1].T + p[2]
-    scores -= scores.max(axis=1, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
+    context, target, bias = (x.astype(np.float64) for x in p)
+    norm = np.zeros(n)
+    for top in tops:
+        scores = context[top : top + height] @ target.T + bias
+        most = scores.max(axis=1)
+        norm[top : top + height] = most + np.log(np.exp(scores - most[:, None]).sum(axis=1))
+    return Bilinear(context, target, bias, norm)
 
 
 SCORED = "struct<n_tokens:bigint,n_known:bigint,counts:double,model:double,rare:array<struct<word:binary,n:bigint>>>"
 
 
-def _scorer(shared, table):
+def _scorer(shared, model):
     def scored(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, follows = shared.value, table.value
+        known, learned = shared.value, model.value
         held = {w: (np.log10(n + 1), known.unit(w)) for w, n in known.counts.items()}
-        shares = np.zeros(UNITS)
-        shares[UNIT_WORDS:END] = -np.log10(known.group_tokens + known.group_words + 1.0)
+        n_words = len(known.units)
+        shares = np.zeros(known.end + 1)
+        shares[n_words : known.end] = -np.log10(known.group_tokens + known.group_words + 1.0)
         end = np.log10(known.ends + 1)
         kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts", pa.float64()), ("model", pa.float64()), ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))])
         for texts in columns:
             rows = []
             for value in texts:
-                units, logs, inside, rare = [END], [], 0.0, []
+                units, logs, inside, rare = [known.end], [], 0.0, []
                 for word in words_of(value.as_py()):
                     found = held.get(word)
                     if found is None:
-                        units.append(group_of(word))
+                        units.append(known.unit(word))
                         rare.append(word)
                     else:
                         units.append(found[1])
                         logs.append(found[0])
-                        if found[1] >= UNIT_WORDS:
+                        if found[1] >= n_words:
                             inside += found[0]
-                units = np.array([*units, END])
-                model = float(follows[units[:-1], units[1:]].sum(dtype=np.float64) + shares[units[1:]].sum() + inside)
+                units = np.array([*units, known.end])
+                # Pieces keep the vectors of a very long text small.
+                chances = sum(float(learned.log10(units[:-1][at : at + 10_000], units[1:][at : at + 10_000]).sum()) for at in range(0, len(units) - 1, 10_000))
                 rows.append({
-                    "n_tokens": len(units) - 1, "n_known": len(logs) + (known.ends > 0), "counts": float(np.sum(logs)) + end, "model": model,
+                    "n_tokens": len(units) - 1, "n_known": len(logs) + (known.ends > 0), "counts": float(np.sum(logs)) + end, "model": chances + float(shares[units[1:]].sum()) + inside,
                     "rare": [{"word": w, "n": n} for w, n in Counter(rare).items()],
                 })
             yield pa.array(rows, kind)
@@ -185,10 +236,10 @@ def _scorer(shared, table):
 def language_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text by a model of those for which ``training`` holds.
 
-    Output per id: ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
+    Output per row: its id, ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
     ``train_tokens``, ``base_score`` (log10 probability by add-one unigram counts) and
-    ``score`` (by the log-bilinear model).  Null and empty texts are one end token.  Ids are
-    taken to be unique; texts that share one are scored together.  Without training texts
+    ``score`` (by the log-bilinear model).  Null and empty texts are one end token.  Every row is
+    scored by itself, also where ids are null or repeated.  Without training texts
     all tokens are unknown.  Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
@@ -197,14 +248,13 @@ def language_scores(docs: DataFrame, training: Column, id_column: str = "doc_id"
     counts = cut_lineage(word_counts(learned, "text"))
     known = vocabulary(counts, learned.count())
     shared = context.broadcast(known)
-    table = context.broadcast(train(following_units(learned, "text", shared)))
+    model = context.broadcast(train(following_units(learned, "text", shared)))
 
-    scored = cut_lineage(docs.select("id", _scorer(shared, table)("text").alias("s")).select("id", "s.*"))
-    rare = scored.select("id", F.explode("rare").alias("r")).select("id", "r.word", F.col("r.n").alias("times")).join(counts, "word")
-    rare = rare.groupBy("id").agg(F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_counts"), F.sum("times").alias("rare_known"))
-    totals = scored.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "counts", "model"))).join(rare, "id", "left")
+    scored = cut_lineage(docs.select("id", F.monotonically_increasing_id().alias("row"), _scorer(shared, model)("text").alias("s")).select("id", "row", "s.*"))
+    rare = scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", F.col("r.n").alias("times")).join(counts, "word")
+    rare = rare.groupBy("row").agg(F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_counts"), F.sum("times").alias("rare_known"))
     also = F.coalesce("rare_counts", F.lit(0.0))
-    return totals.select(
+    return scored.drop("rare").join(rare, "row", "left").select(
         F.col("id").alias(id_column),
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
