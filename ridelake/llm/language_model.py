@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from ridelake.llm.words import text_blocks
 from ridelake.sinks.lake import cut_lineage
 
-# Word units are 5 * V ** 0.4 for V distinct words (1,400 for a million, 20,000 for a billion),
+# Word units are 6 * V ** 0.4 for V distinct words (1,500 for a million, 24,000 for a billion),
 # and groups half as many.  So the pairs of units, and the time to train, grow a little slower than V.
-UNIT_FACTOR, UNIT_POWER = 5, 0.4
+UNIT_FACTOR, UNIT_POWER = 6, 0.4
 # Pairs of units that a task counts at once, and pairs of one matrix product.
 COUNTED_PAIRS, BLOCK_PAIRS = 4_000_000, 4_000_000
 # Frequent words whose counts every worker holds: about 25 MB.
@@ -153,7 +153,7 @@ class Bilinear(NamedTuple):
 
     def log10(self, before: np.ndarray, unit: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of each ``unit`` after the one ``before`` it."""
-        return (np.einsum("ij,ij->i", self.context[before], self.target[unit]) + self.bias[unit] - self.norm[before]) / np.log(10)
+        return (np.einsum("ij,ij->i", self.context.take(before, 0), self.target.take(unit, 0)) + self.bias[unit] - self.norm[before]) / np.log(10)
 
 
 def train(follows: Follows, dimensions: int = DIMENSIONS, steps: int = STEPS, seed: int = 0) -> Bilinear:
@@ -192,7 +192,7 @@ def train(follows: Follows, dimensions: int = DIMENSIONS, steps: int = STEPS, se
         scores = context[top : top + height] @ target.T + bias
         most = scores.max(axis=1)
         norm[top : top + height] = most + np.log(np.exp(scores - most[:, None]).sum(axis=1))
-    return Bilinear(context, target, bias, norm)
+    return Bilinear(*p[:2], bias, norm)
 
 
 SCORED = "struct<n_tokens:bigint,n_known:bigint,counts:double,model:double,rare:array<struct<word:binary,n:bigint>>>"

@@ -63,4 +63,4 @@ def test_rows_without_an_id_of_their_own_and_growth_of_the_model(spark, monkeypa
     assert twice[0] == pytest.approx(twice[1])
     monkeypatch.setattr(lm, "HELD_WORDS", 200_000)
     sizes = [lm.vocabulary(spark.range(n).selectExpr("encode(string(id), 'UTF-8') AS word", "1L AS n"), 1).end for n in (0, 1000, 32_000)]
-    assert sizes == [1, 79 + 40, 316 + 159]
+    assert sizes == [1, 95 + 48, 380 + 191]
