@@ -211,3 +211,17 @@ def test_gold_files_grow_with_tasks_plus_dates(spark, scratch_dir):
     tasks = gold.spread_for_fan_out(rows).select(F.spark_partition_id().alias("task"), "date")
     assert tasks.distinct().count() <= len(days) + 2 * spark.sparkContext.defaultParallelism
     assert tasks.groupBy("task").count().agg(F.max("count")).first()[0] < 4000 / 3
+
+
+def test_gold_comes_out_in_the_order_of_the_positions(spark):
+    # Made-up positions of three lines on two days, and two stops for each line.
+    positions = spark.range(3000).selectExpr(
+        "id % 3 AS cl", "date_add(date'2025-01-01', cast(id % 2 as int)) AS date", "'21:00' AS hr", "cast(id % 50 as string) AS p",
+        "true AS a", "timestamp_seconds(id) AS ta", "0D AS py", "0D AS px",
+    )
+    keys = positions.select("cl", "date").distinct()
+    stops = keys.selectExpr("*", "explode(array(1L, 2L)) AS cp", "'STOP' AS np", "'ROAD' AS ed", "0D AS py", "0D AS px")
+    lines = keys.selectExpr("*", "false AS lc", "'0412' AS lt", "1L AS sl", "10L AS tl", "'NORTE' AS tp", "'SUL' AS ts")
+    joined = gold.join_gold(gold.spread_for_fan_out(positions), stops, lines)
+    rows = joined.select(F.spark_partition_id().alias("task"), "date", "codigo_linha", "prefixo_veiculo", "loc_capturada_hora").collect()
+    assert len(rows) == 6000 and rows == sorted(rows)
