@@ -225,3 +225,12 @@ def test_gold_comes_out_in_the_order_of_the_positions(spark):
     joined = gold.join_gold(gold.spread_for_fan_out(positions), stops, lines)
     rows = joined.select(F.spark_partition_id().alias("task"), "date", "codigo_linha", "prefixo_veiculo", "loc_capturada_hora").collect()
     assert len(rows) == 6000 and rows == sorted(rows)
+
+
+def test_csv_export_is_packed(spark, scratch_dir):
+    df = spark.range(20_000).selectExpr("id % 7 AS line", "'a stop, \"named\"' AS stop")
+    for name in ("none", "gzip"):
+        storage.write_csv(df.coalesce(1), f"{scratch_dir}/{name}", compression=name)
+        assert storage.read_csv(spark, f"{scratch_dir}/{name}", df.schema).exceptAll(df).isEmpty()
+    sizes = [sum(os.path.getsize(f"{scratch_dir}/{name}/{f}") for f in os.listdir(f"{scratch_dir}/{name}")) for name in ("none", "gzip")]
+    assert sizes[1] < sizes[0] / 20
