@@ -196,6 +196,17 @@ def test_landing_completes_labels_landed_in_part(spark, scratch_dir):
     assert back.count() == 3 and back.exceptAll(every).isEmpty()
 
 
+def test_each_label_is_landed_as_one_file(spark, scratch_dir):
+    start = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    polls = [(start + dt.timedelta(hours=7 * i), str(line), "21:02", []) for i in range(40) for line in (11, 12)]
+    raw = spark.createDataFrame(polls, schemas.POSITION_POLLS).repartition(5)
+    land_snapshots(raw, scratch_dir, "posicao_by_linha")
+    files = [f for _, _, names in os.walk(os.path.join(scratch_dir, "posicao_by_linha")) for f in names]
+    assert len(files) == 40 and all(f.endswith(".json") for f in files)
+    back = read_snapshots(spark, scratch_dir, "posicao_by_linha", schemas.POSITION_POLLS).select(raw.columns)
+    assert _rows(back) == _rows(raw)
+
+
 def test_gold_is_the_same_with_gathered_dimensions(spark, odd, fresh_lake):
     lake = Lake(spark, odd)
     days = gold.build_all(lake)
