@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +12,7 @@ from ridelake.plans import fleet, gold
 from ridelake.plans.silver import Lake
 from ridelake.streaming import gold as stream_gold
 from ridelake.streaming import pings, silver as stream_silver
+from ridelake.streaming.common import checkpoint_for
 from tests.oracle import assert_same
 from ridelake.plans.silver import SILVER_POSITIONS_SQL
 
@@ -151,3 +153,20 @@ def test_compaction_keeps_every_row(spark, odd, fresh_lake):
     assert after.exceptAll(before).count() == 0
     batches = spark.read.schema(schema).parquet(path).where(F.col("date") == F.lit(dt.date(2025, 3, 9)))
     assert [r.batch_id for r in batches.select("batch_id").distinct().collect()] == [-1]
+
+
+CATCH_UPS = {
+    "silver_positions": stream_silver.stream_positions_silver,
+}
+
+
+@pytest.mark.parametrize("name", CATCH_UPS)
+def test_a_catch_up_over_two_days_of_polls_is_one_batch(spark, scratch_dir, fresh_lake, name):
+    start = dt.datetime(2025, 3, 10, tzinfo=UTC)
+    vehicle = [("70001", True, "2025-03-10T00:01:40Z", -23.5, -46.6)]
+    _write_raw(spark, scratch_dir, "position_polls", [(start + dt.timedelta(minutes=2 * i), "11", "21:02", vehicle) for i in range(1440)])
+    _write_raw(spark, scratch_dir, "route_lines", [])
+    _write_raw(spark, scratch_dir, "stop_lists", [])
+    assert CATCH_UPS[name](spark, scratch_dir).count() > 0
+    batches = os.listdir(f"{checkpoint_for(Lake(spark, scratch_dir), name)}/commits")
+    assert [b for b in batches if b.isdigit()] == ["0"]
