@@ -157,6 +157,7 @@ def test_compaction_keeps_every_row(spark, odd, fresh_lake):
 
 CATCH_UPS = {
     "silver_positions": stream_silver.stream_positions_silver,
+    "distinct_pings": pings.stream_distinct_pings,
 }
 
 
