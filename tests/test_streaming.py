@@ -11,7 +11,7 @@ from ridelake import schemas
 from ridelake.plans import fleet, gold
 from ridelake.plans.silver import Lake
 from ridelake.streaming import gold as stream_gold
-from ridelake.streaming import pings, silver as stream_silver, windows
+from ridelake.streaming import pings, sessions, silver as stream_silver, windows
 from ridelake.streaming.common import checkpoint_for
 from tests.oracle import assert_same
 from ridelake.plans.silver import SILVER_POSITIONS_SQL
@@ -159,6 +159,7 @@ CATCH_UPS = {
     "silver_positions": stream_silver.stream_positions_silver,
     "distinct_pings": pings.stream_distinct_pings,
     "line_activity_10m": windows.stream_line_activity_windows,
+    "track_points": sessions.stream_vehicle_sessions,
 }
 
 
