@@ -159,6 +159,7 @@ CATCH_UPS = {
     "silver_positions": stream_silver.stream_positions_silver,
     "distinct_pings": pings.stream_distinct_pings,
     "line_activity_10m": windows.stream_line_activity_windows,
+    "sliding_fleet_30m": windows.stream_sliding_fleet,
     "track_points": sessions.stream_vehicle_sessions,
 }
 
