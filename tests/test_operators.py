@@ -115,3 +115,11 @@ def test_latest_rows_keep_a_null_key(spark):
 
     rows = spark.createDataFrame([(None, 1, "a"), (None, 2, "b"), ("1", 1, "c")], "cl string, snapshot_ts long, v string")
     assert {r.v for r in latest_snapshot_rows(rows, ["cl"]).collect()} == {"b", "c"}
+
+
+def test_bunching_brings_each_poll_together_once(spark, odd):
+    from ridelake.plans.geo import bunching_events
+
+    plan = bunching_events(spark, odd)._jdf.queryExecution().sparkPlan().toString()
+    prepared = bunching_events(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and prepared.count("Exchange") == 1
