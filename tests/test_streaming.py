@@ -174,3 +174,14 @@ def test_a_catch_up_over_two_days_of_polls_is_one_batch(spark, scratch_dir, fres
     assert CATCH_UPS[name](spark, scratch_dir).count() > 0
     batches = os.listdir(f"{checkpoint_for(Lake(spark, scratch_dir), name)}/commits")
     assert [b for b in batches if b.isdigit()] == ["0"]
+
+
+def test_a_stream_does_not_take_folders_for_partitions(spark, scratch_dir):
+    from ridelake.streaming.common import position_stream, run_until_caught_up
+
+    poll = spark.createDataFrame([(dt.datetime(2025, 3, 10, tzinfo=UTC), "11", "21:02", [])], schemas.POSITION_POLLS)
+    for folder in ("dt_ingestion=2025-03-10_00-00-00", "day=2025-03-11/dt_ingestion=2025-03-11_00-00-00"):
+        poll.write.json(f"{scratch_dir}/landed/{folder}")
+    writer = position_stream(spark, f"{scratch_dir}/landed").writeStream.format("parquet").option("path", f"{scratch_dir}/out")
+    run_until_caught_up(writer, f"{scratch_dir}/checkpoint")
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 2
