@@ -185,3 +185,12 @@ def test_a_stream_does_not_take_folders_for_partitions(spark, scratch_dir):
     writer = position_stream(spark, f"{scratch_dir}/landed").writeStream.format("parquet").option("path", f"{scratch_dir}/out")
     run_until_caught_up(writer, f"{scratch_dir}/checkpoint")
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 2
+
+
+def test_window_counts_parse_only_the_fields_they_need(spark, odd, fresh_lake, monkeypatch):
+    batches = []
+    partials = windows._partials
+    monkeypatch.setattr(windows, "_partials", lambda batch, *a: batches.append(batch.schema.simpleString()) or partials(batch, *a))
+    windows.stream_line_activity_windows(spark, odd)
+    windows.stream_sliding_fleet(spark, odd)
+    assert set(batches) == {"struct<snapshot_ts:timestamp,cl:string,vs:array<struct<p:string>>>"}
