@@ -194,3 +194,26 @@ def test_window_counts_parse_only_the_fields_they_need(spark, odd, fresh_lake, m
     windows.stream_line_activity_windows(spark, odd)
     windows.stream_sliding_fleet(spark, odd)
     assert set(batches) == {"struct<snapshot_ts:timestamp,cl:string,vs:array<struct<p:string>>>"}
+
+
+def test_a_stream_reads_many_small_files_in_each_task(spark, scratch_dir):
+    from ridelake.streaming.common import position_stream, run_until_caught_up
+
+    start = dt.datetime(2025, 3, 10, tzinfo=UTC)
+    polls = [(start + dt.timedelta(minutes=2 * i), "11", "21:02", [("70001", True, "2025-03-10T00:01:40Z", -23.5, None)]) for i in range(200)]
+    raw = spark.createDataFrame(polls, schemas.POSITION_POLLS)
+    raw.repartition(200, "snapshot_ts").write.option("maxRecordsPerFile", 1).json(f"{scratch_dir}/landed")
+    tasks, before = [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def handle(batch, batch_id):
+        tasks.append(batch.rdd.getNumPartitions())
+        batch.write.parquet(f"{scratch_dir}/out")
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    try:
+        run_until_caught_up(position_stream(spark, f"{scratch_dir}/landed").writeStream.foreachBatch(handle), f"{scratch_dir}/checkpoint")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(tasks) == 1 and tasks[0] < 50
+    streamed = spark.read.schema(raw.schema).parquet(f"{scratch_dir}/out")
+    assert streamed.count() == 200 and streamed.exceptAll(raw).isEmpty()
